@@ -102,15 +102,15 @@ def dense_ids(df: DataFrame, order: Sequence, base: int = 0, id_col: str = "id")
     The rows are range-partitioned and sorted, so partition i holds earlier rows
     than partition i+1. Per-partition counts (one small row per partition) give
     each partition's offset; inside a partition the position comes from
-    ``monotonically_increasing_id``. The caller must give a frame whose
-    content is stable between the two passes (a written or checkpointed one).
+    ``monotonically_increasing_id``. ``order`` must be a total order and the
+    input stable between evaluations (a written or checkpointed frame).
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("_pid", F.spark_partition_id())
+    ordered = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+               .withColumn("_pos", F.monotonically_increasing_id()
+                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
                            .alias("_off"))
-    first_mid = ordered.groupBy("_pid").agg(F.min("_mid").alias("_m0"))
-    return (ordered.join(F.broadcast(offsets.join(first_mid, "_pid")), "_pid")
-            .withColumn(id_col, F.lit(base) + F.col("_off") + (F.col("_mid") - F.col("_m0")) + 1)
-            .drop("_mid", "_pid", "_off", "_m0"))
+    return (ordered.join(F.broadcast(offsets), "_pid")
+            .withColumn(id_col, F.lit(base) + F.col("_off") + F.col("_pos") + 1)
+            .drop("_pid", "_pos", "_off"))

@@ -50,9 +50,17 @@ def invalid_records(validated: DataFrame) -> DataFrame:
 
 def parse_accepted(validated: DataFrame) -> DataFrame:
     """One wide row per accepted record: keys, arrival, title columns and nested arrays."""
+    return parse_records(validated.where("accepted"))
+
+
+def parse_records(validated: DataFrame) -> DataFrame:
+    """The wide row of every validated record, keeping ``accepted`` and ``reason``."""
     rec = F.col("record")
-    acc = validated.where("accepted")
-    return acc.select(
+    extra = [c for c in ("accepted", "reason", "invalid_records") if c in validated.columns]
+    if "accepted" in validated.columns:
+        extra.append(F.when(~F.col("accepted"), R.kept_json(rec)).alias("record_json"))
+    return validated.select(
+        *extra,
         "batch_id", "media_type", F.col("year").alias("req_year"),
         F.col("season").alias("req_season"), "season_ordinal", "started_at", "page", "pos",
         (F.col("year").cast("long") * 10 + F.col("season_ordinal")).alias("season_id"),

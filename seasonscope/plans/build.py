@@ -31,7 +31,8 @@ class Build:
 
     def __init__(self, spark: SparkSession, source_dir: str, children: str = "once",
                  reject: str = "season", pages: Optional[DataFrame] = None,
-                 runs: Optional[DataFrame] = None, tag_lists: Optional[DataFrame] = None):
+                 runs: Optional[DataFrame] = None, tag_lists: Optional[DataFrame] = None,
+                 files: Optional[DataFrame] = None):
         if children not in ("once", "append"):
             raise ValueError("children must be 'once' or 'append'")
         self.spark = spark
@@ -41,6 +42,7 @@ class Build:
         self._pages = pages
         self._runs = runs
         self._tag_lists = tag_lists
+        self._files = files
 
     # ---- sources -------------------------------------------------------
     @cached_property
@@ -61,6 +63,11 @@ class Build:
             return self._tag_lists
         return tables.tag_lists(self.spark, self.source_dir)
 
+    def restricted(self, runs: DataFrame) -> "Build":
+        """The same inputs with only the given runs loaded."""
+        return Build(self.spark, self.source_dir, self.children, self.reject, self._pages,
+                     runs, self._tag_lists, self._files)
+
     # ---- pages ---------------------------------------------------------
     @cached_property
     def wanted(self) -> DataFrame:
@@ -70,6 +77,8 @@ class Build:
     @cached_property
     def file_flags(self) -> DataFrame:
         """Envelope flags of every landed file, without records."""
+        if self._files is not None:
+            return self._files.drop("records")
         return SP.parse_files(self.pages, with_records=False)
 
     @cached_property
@@ -80,6 +89,8 @@ class Build:
     @cached_property
     def files_kept(self) -> DataFrame:
         """As ``files_raw`` with records reduced to the kept keys before any shuffle."""
+        if self._files is not None:
+            return self._files
         return self.files_raw.withColumn("records", R.keep_keys_in_array(F.col("records")))
 
     @cached_property
