@@ -67,33 +67,33 @@ def rejected_deliveries(validated: DataFrame) -> DataFrame:
                              F.lit("]")).alias("data")))
 
 
-def load_runs(build: Build, store: CatalogStore, ledger_dir: str, load_id: int,
-              runs: Iterable[int], scratch: str) -> None:
-    """Load the deliveries of ``build`` into ``store`` as load ``load_id``.
+def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFrame,
+                   usable: DataFrame, tag_dims: DataFrame, children: str, load_id: int,
+                   runs: Iterable[int], scratch: str, ledger_dir: str,
+                   failures: Optional[DataFrame] = None) -> None:
+    """Store one load of validated records into ``store`` as load ``load_id``.
 
     Titles already stored are never replaced, bridge pairs only grow, and
-    children follow ``build.children``. Page failures and quarantined
-    deliveries go to the ledger. Rows of the load get ids above those stored.
+    children follow ``children``. Quarantined deliveries and the given failure
+    rows go to the ledger. Rows of the load get ids above those stored.
     """
-    spark = build.spark
     stored = store.tables()
-    validated = stage(N.parse_records(build.validated), f"{scratch}/records")
-    parsed = validated.where("accepted")
+    staged = stage(N.parse_records(validated), f"{scratch}/records")
+    parsed = staged.where("accepted")
     winners = L.winning_versions(parsed, stored["anime"])
     rows: Dict[str, DataFrame] = {
-        "seasons": L.insert_if_absent(L.season_rows(build.usable), stored["seasons"], ["id"]),
+        "seasons": L.insert_if_absent(L.season_rows(usable), stored["seasons"], ["id"]),
         "anime": winners.select(*L.TITLE_KEEP, "batch_id"),
     }
-    dims = build.tag_dimensions
     for kind in TAG_KINDS:
-        new = dims.where(F.col("kind") == kind).drop("kind")
+        new = tag_dims.where(F.col("kind") == kind).drop("kind")
         rows[kind] = L.insert_if_absent(new, stored[kind], ["mal_id"])
     pairs = L.bridge_pairs(parsed, stored_pairs(stored))
     for kind in TAG_KINDS:
         table = BRIDGES[kind][0]
         new = L.bridge_table(pairs, kind)
         rows[table] = _with_ids(new, table, store.max_id(table), ID_ORDER[table])
-    source = winners if build.children == "once" else parsed
+    source = winners if children == "once" else parsed
     for table in CHILDREN:
         child = L.child_rows(source, table)
         order = ["started_at", "batch_id", "req_year", "season_ordinal", "media_type", "page",
@@ -101,12 +101,21 @@ def load_runs(build: Build, store: CatalogStore, ledger_dir: str, load_id: int,
         new = child.select(*L.CHILD_COLUMNS[table], *order)
         rows[table] = _with_ids(new, table, store.max_id(table), order).select(
             "id", *L.CHILD_COLUMNS[table])
-    failures = LG.page_failure_rows(P.page_failures(build.file_flags, build.wanted))
-    quarantined = LG.quarantine_rows(rejected_deliveries(validated))
-    LG.append(spark, ledger_dir, failures.unionByName(quarantined))
+    ledger_rows = LG.quarantine_rows(rejected_deliveries(staged))
+    if failures is not None:
+        ledger_rows = failures.unionByName(ledger_rows)
+    LG.append(spark, ledger_dir, ledger_rows)
     store.write_load(rows, load_id, runs)
 
 
+def load_runs(build: Build, store: CatalogStore, ledger_dir: str, load_id: int,
+              runs: Iterable[int], scratch: str) -> None:
+    """Load the deliveries of ``build`` into ``store``, logging page failures."""
+    failures = LG.page_failure_rows(P.page_failures(build.file_flags, build.wanted))
+    load_validated(build.spark, store, build.validated, build.usable, build.tag_dimensions,
+                   build.children, load_id, runs, scratch, ledger_dir, failures)
+
+
 def _ordered_runs(runs: DataFrame) -> List[int]:
     """Run ids in run order (started_at, batch_id): metadata only, one id per run."""
     return [r.batch_id for r in runs.select("batch_id", "started_at")
