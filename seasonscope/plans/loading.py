@@ -55,10 +55,15 @@ def _with_ids(df: DataFrame, table: str, base: int, order: List[str]) -> DataFra
     return L.dense_ids(stable, [F.col(c).asc_nulls_first() for c in order], base)
 
 
-def rejected_deliveries(validated: DataFrame) -> DataFrame:
-    """Rejected deliveries with their records as one JSON array, in page order."""
-    rows = validated.where(~F.col("accepted"))
-    return (rows.groupBy(*DELIVERY)
+def rejected_deliveries(staged: DataFrame) -> DataFrame:
+    """Rejected deliveries with their records as one JSON array, in page order.
+
+    ``staged`` is the output of ``normalize.parse_records``, where the requested
+    year and season are ``req_year`` and ``req_season``.
+    """
+    rows = staged.where(~F.col("accepted"))
+    return (rows.groupBy("batch_id", "media_type", F.col("req_year").alias("year"),
+                         F.col("req_season").alias("season"))
             .agg(F.sort_array(F.collect_list(F.struct("page", "pos", F.col("record_json")
                                                       .alias("r")))).alias("recs"),
                  F.max("invalid_records").alias("invalid_records"))

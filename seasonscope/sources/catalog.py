@@ -49,10 +49,15 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_small_file(spark: SparkSession, path: str) -> Optional[str]:
+    """Text of one small file (a marker or pointer), None when it does not exist."""
     p, fs = _jvm_path(spark, path)
     if not fs.exists(p):
         return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def table_schema(table: str) -> T.StructType:
