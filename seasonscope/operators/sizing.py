@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a side is broadcast. Tag vocabularies and stop words
-# are fixed-size lists, far below it.
-BROADCAST_ROWS = 100_000
+# Size under which a side is broadcast. Tag vocabularies and stop words are
+# fixed-size lists of a few kilobytes, far below it.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be at most ``max_rows``.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a frame's optimized plan; no job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows. Larger sides are returned
-    unhinted, so Spark plans a shuffle join (or AQE broadcasts it if small after all).
+
+def small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint for a side whose estimated size is at most ``max_bytes``.
+
+    Estimates come from file sizes and only grow through joins and windows,
+    so they bound the real size from above. A larger side is returned
+    unhinted and Spark plans a shuffle join, or AQE broadcasts it at run time
+    if its measured size turns out small.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
