@@ -208,3 +208,24 @@ def bridge_json_mismatch(cat: Catalog) -> DataFrame:
     return rows.where(F.col("j") != F.col("b")).select(
         "mal_id", F.size("j").alias("json_genres"), F.size("b").alias("bridge_genres"),
         F.size(F.array_except("b", "j")).alias("extra"))
+
+
+def studio_share(cat: Catalog) -> DataFrame:
+    """Distinct stored titles per studio and their share of all stored titles."""
+    total = cat["anime"].agg(F.count(F.lit(1)).alias("_total"))
+    per = (cat["anime_studios"].where(F.col("studio_id").isNotNull())
+           .groupBy("studio_id").agg(F.first("name", ignorenulls=True).alias("name"),
+                                     F.count_distinct("anime_id").alias("title_count")))
+    return (per.crossJoin(total)
+            .select("studio_id", "name", "title_count",
+                    (F.col("title_count") / F.col("_total")).alias("share"))
+            .orderBy(F.desc("title_count"), "studio_id"))
+
+
+def score_drift(versions: DataFrame) -> DataFrame:
+    """Titles with several accepted versions: versions, distinct scores, score range."""
+    return (versions.where(F.col("mal_id").isNotNull()).groupBy("mal_id")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.count_distinct("score").alias("distinct_scores"),
+                 F.min("score").alias("min_score"), F.max("score").alias("max_score"))
+            .where(F.col("versions") > 1))

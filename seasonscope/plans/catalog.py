@@ -10,6 +10,16 @@ from seasonscope.operators import text as T
 from seasonscope.plans.build import Build
 from seasonscope.sources import tables
 
+# DuckDB statement of the tag dimensions (first fetch wins), used as a test.
+TAG_DIMENSIONS_SQL = """
+SELECT kind, mal_id, name, url, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY kind, mal_id
+                               ORDER BY fetched_at NULLS LAST, name NULLS LAST,
+                                        url NULLS LAST) AS rn
+  FROM tag_lists WHERE mal_id IS NOT NULL)
+WHERE rn = 1
+"""
+
 
 def season_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One id per requested (year, season) of usable deliveries."""
@@ -194,3 +204,14 @@ def title_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_title_words(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
     return T.top_title_words(title_tokens(spark, source_dir), k)
+
+
+def studio_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stored titles per studio, largest first; one studio can hold a large share."""
+    return Q.studio_share(_cat(spark, source_dir))
+
+
+def poll_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per title delivered more than once, how its score moved across accepted versions."""
+    from seasonscope.operators import normalize as N
+    return Q.score_drift(N.flatten_titles(Build(spark, source_dir).parsed))
