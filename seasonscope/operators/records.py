@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from seasonscope.config import DEFAULT_KEYS, TAG_KINDS
-from seasonscope.functions import variant as V
+from seasonscope.functions import variant_sql as VS
 from seasonscope.functions.timefmt import utc_instant
 
 # Validation rules in the order they are checked; the first broken one is the reason.
@@ -21,108 +21,120 @@ RULES = ("mal_id", "genres", "explicit_genres", "themes", "demographics",
          "studios", "producers", "broadcast", "aired")
 
 
-def keep_keys(record: Column, keys: Sequence[str] = DEFAULT_KEYS) -> Column:
+def _rec(rec) -> str:
+    """SQL name of a record column (given as a name or a Column of that name)."""
+    return rec if isinstance(rec, str) else rec._jc.toString()
+
+
+def keep_keys_sql(record: str, keys: Sequence[str] = DEFAULT_KEYS) -> str:
+    parts = ", ".join(f"'{k}', {VS.field(record, k)}" for k in keys)
+    return f"named_struct({parts})"
+
+
+def keep_keys(record, keys: Sequence[str] = DEFAULT_KEYS) -> Column:
     """A struct of the listed keys of a variant record, each a variant."""
-    return F.struct(*[V.field(record, k).alias(k) for k in keys])
+    return F.expr(keep_keys_sql(_rec(record), keys))
 
 
-def keep_keys_in_array(records: Column, keys: Sequence[str] = DEFAULT_KEYS) -> Column:
-    return F.transform(records, lambda r: keep_keys(r, keys))
+def keep_keys_in_array(records, keys: Sequence[str] = DEFAULT_KEYS) -> Column:
+    return F.expr(f"transform({_rec(records)}, r -> {keep_keys_sql('r', keys)})")
 
 
-def kept_json(rec: Column) -> Column:
+def kept_json(rec) -> Column:
     """JSON text of a reduced record: absent keys stay absent, JSON nulls stay null."""
-    return F.to_json(rec)
+    return F.to_json(rec if isinstance(rec, Column) else F.col(rec))
 
 
-def _tag_array_ok(v: Column) -> Column:
-    arr = V.as_array(v)
-    return arr.isNotNull() & F.coalesce(
-        F.forall(arr, lambda e: V.is_integer(V.field(e, "mal_id"))), F.lit(False))
+def _tag_array_ok(v: str) -> str:
+    arr = VS.as_array(v)
+    return (f"({arr} IS NOT NULL AND coalesce(forall({arr}, "
+            f"e -> {VS.is_integer(VS.field('e', 'mal_id'))}), false))")
 
 
-def _company_array_ok(v: Column) -> Column:
-    arr = V.as_array(v)
-    return arr.isNotNull() & F.coalesce(F.forall(arr, lambda e: V.is_object(e)), F.lit(False))
+def _company_array_ok(v: str) -> str:
+    arr = VS.as_array(v)
+    return f"({arr} IS NOT NULL AND coalesce(forall({arr}, e -> {VS.is_object('e')}), false))"
 
 
-def _object_or_absent(v: Column) -> Column:
-    return v.isNull() | V.is_object(v)
+def _object_or_absent(v: str) -> str:
+    return f"({v} IS NULL OR {VS.is_object(v)})"
 
 
-def rule_checks(rec: Column) -> dict:
-    """Rule name -> column that is true when the record passes the rule."""
-    checks = {"mal_id": V.is_integer(rec["mal_id"])}
+def rule_checks_sql(rec: str) -> dict:
+    """Rule name -> SQL that is true when the record passes the rule."""
+    checks = {"mal_id": VS.is_integer(f"{rec}.mal_id")}
     for kind in TAG_KINDS:
-        checks[kind] = _tag_array_ok(rec[kind])
-    checks["studios"] = _company_array_ok(rec["studios"])
-    checks["producers"] = _company_array_ok(rec["producers"])
-    checks["broadcast"] = _object_or_absent(rec["broadcast"])
-    checks["aired"] = _object_or_absent(rec["aired"])
+        checks[kind] = _tag_array_ok(f"{rec}.{kind}")
+    checks["studios"] = _company_array_ok(f"{rec}.studios")
+    checks["producers"] = _company_array_ok(f"{rec}.producers")
+    checks["broadcast"] = _object_or_absent(f"{rec}.broadcast")
+    checks["aired"] = _object_or_absent(f"{rec}.aired")
     return checks
 
 
-def invalid_reason(rec: Column) -> Column:
+def invalid_reason(rec) -> Column:
     """Name of the first rule the record breaks, NULL for a valid record."""
-    checks = rule_checks(rec)
-    expr = None
-    for name in RULES:
-        expr = (F.when(~checks[name], F.lit(name)) if expr is None
-                else expr.when(~checks[name], F.lit(name)))
-    return expr
+    checks = rule_checks_sql(_rec(rec))
+    branches = " ".join(f"WHEN NOT {checks[name]} THEN '{name}'" for name in RULES)
+    return F.expr(f"CASE {branches} END")
 
 
-def tag_ids(rec: Column, kind: str) -> Column:
+def tag_ids(rec, kind: str) -> Column:
     """Tag ids of one kind, in array order, repeats kept."""
-    return F.transform(V.as_array(rec[kind]), lambda e: V.as_long(V.field(e, "mal_id")))
+    arr = VS.as_array(f"{_rec(rec)}.{kind}")
+    return F.expr(f"transform({arr}, e -> {VS.as_long(VS.field('e', 'mal_id'))})")
 
 
-def companies(rec: Column, kind: str) -> Column:
+def companies(rec, kind: str) -> Column:
     """Studios or producers as ``array<struct<id, type, name, url>>``."""
-    return F.transform(V.as_array(rec[kind]), lambda e: F.struct(
-        V.as_long(V.field(e, "mal_id")).alias("id"),
-        V.as_string(V.field(e, "type")).alias("type"),
-        V.as_string(V.field(e, "name")).alias("name"),
-        V.as_string(V.field(e, "url")).alias("url")))
+    arr = VS.as_array(f"{_rec(rec)}.{kind}")
+    fields = (f"'id', {VS.as_long(VS.field('e', 'mal_id'))}, "
+              f"'type', {VS.as_string(VS.field('e', 'type'))}, "
+              f"'name', {VS.as_string(VS.field('e', 'name'))}, "
+              f"'url', {VS.as_string(VS.field('e', 'url'))}")
+    return F.expr(f"transform({arr}, e -> named_struct({fields}))")
 
 
-def broadcast(rec: Column) -> Column:
-    b = rec["broadcast"]
-    return F.struct(*[V.as_string(V.field(b, k)).alias(a) for k, a in
-                      (("day", "day"), ("time", "time"), ("timezone", "timezone"),
-                       ("string", "string_text"))])
+def broadcast(rec) -> Column:
+    b = f"{_rec(rec)}.broadcast"
+    fields = ", ".join(f"'{a}', {VS.as_string(VS.field(b, k))}" for k, a in
+                       (("day", "day"), ("time", "time"), ("timezone", "timezone"),
+                        ("string", "string_text")))
+    return F.expr(f"named_struct({fields})")
 
 
-def aired(rec: Column) -> Column:
-    a = rec["aired"]
-    return F.struct(utc_instant(V.as_string(V.field(a, "from"))).alias("aired_from"),
-                    utc_instant(V.as_string(V.field(a, "to"))).alias("aired_to"),
-                    V.as_string(V.field(a, "string")).alias("string_text"))
+def aired(rec) -> Column:
+    a = f"{_rec(rec)}.aired"
+    return F.struct(utc_instant(F.expr(VS.as_string(VS.field(a, "from")))).alias("aired_from"),
+                    utc_instant(F.expr(VS.as_string(VS.field(a, "to")))).alias("aired_to"),
+                    F.expr(VS.as_string(VS.field(a, "string"))).alias("string_text"))
 
 
-def title_columns(rec: Column) -> list:
+def title_columns(rec) -> list:
     """The twenty stored title columns (without season_id) of a reduced record."""
-    return [
-        V.as_long(rec["mal_id"]).alias("mal_id"),
-        V.as_string(rec["url"]).alias("url"),
-        V.as_boolean_int(rec["approved"]).alias("approved"),
-        V.as_string(rec["title"]).alias("title"),
-        V.as_string(rec["title_english"]).alias("title_english"),
-        V.as_string(rec["title_japanese"]).alias("title_japanese"),
-        V.json_text(rec["aired"], "{}").alias("aired_json"),
-        V.as_string(rec["rating"]).alias("rating"),
-        V.as_string(rec["season"]).alias("season"),
-        V.as_int(rec["year"]).alias("year"),
-        V.json_text(rec["broadcast"], "{}").alias("broadcast_json"),
-        V.json_text(rec["studios"], "[]").alias("studios_json"),
-        V.json_text(rec["genres"], "[]").alias("genres_json"),
-        V.json_text(rec["explicit_genres"], "[]").alias("explicit_genres_json"),
-        V.json_text(rec["themes"], "[]").alias("themes_json"),
-        V.json_text(rec["demographics"], "[]").alias("demographics_json"),
-        V.as_number(rec["score"]).alias("score"),
-        V.as_long(rec["scored_by"]).alias("scored_by"),
-        V.as_string(rec["source"]).alias("source"),
-    ]
+    r = _rec(rec)
+    sql = {
+        "mal_id": VS.as_long(f"{r}.mal_id"),
+        "url": VS.as_string(f"{r}.url"),
+        "approved": VS.as_boolean_int(f"{r}.approved"),
+        "title": VS.as_string(f"{r}.title"),
+        "title_english": VS.as_string(f"{r}.title_english"),
+        "title_japanese": VS.as_string(f"{r}.title_japanese"),
+        "aired_json": VS.json_text(f"{r}.aired", "{}"),
+        "rating": VS.as_string(f"{r}.rating"),
+        "season": VS.as_string(f"{r}.season"),
+        "year": VS.as_int(f"{r}.year"),
+        "broadcast_json": VS.json_text(f"{r}.broadcast", "{}"),
+        "studios_json": VS.json_text(f"{r}.studios", "[]"),
+        "genres_json": VS.json_text(f"{r}.genres", "[]"),
+        "explicit_genres_json": VS.json_text(f"{r}.explicit_genres", "[]"),
+        "themes_json": VS.json_text(f"{r}.themes", "[]"),
+        "demographics_json": VS.json_text(f"{r}.demographics", "[]"),
+        "score": VS.as_number(f"{r}.score"),
+        "scored_by": VS.as_long(f"{r}.scored_by"),
+        "source": VS.as_string(f"{r}.source"),
+    }
+    return [F.expr(v).alias(k) for k, v in sql.items()]
 
 TITLE_COLUMNS = ("mal_id", "url", "approved", "title", "title_english", "title_japanese",
                  "aired_json", "rating", "season", "year", "broadcast_json", "studios_json",

@@ -9,8 +9,12 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a frame's optimized plan; no job is run."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Catalyst's size estimate of a frame's analyzed plan; no job is run.
+
+    The estimate starts from the sizes of the files scanned and never shrinks
+    through filters, so it is an upper bound of what a broadcast would ship.
+    """
+    return int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

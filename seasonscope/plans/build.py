@@ -6,8 +6,9 @@ delivery, one shuffle of title versions by mal_id, and one distinct over
 bridge pairs.
 """
 
+from collections.abc import Mapping
 from functools import cached_property
-from typing import Dict, Optional
+from typing import Callable, Dict, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,25 @@ from seasonscope.sources import pages as SP
 from seasonscope.sources import tables
 
 
+class LazyTables(Mapping):
+    """Catalogue tables built on first access, so a report plans only what it reads."""
+
+    def __init__(self, makers: Dict[str, Callable[[], DataFrame]]):
+        self._makers = makers
+        self._built: Dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._makers[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._makers)
+
+    def __len__(self) -> int:
+        return len(self._makers)
+
+
 class Build:
     """Lazy frames of one load over a source directory.
 
@@ -132,13 +152,17 @@ class Build:
         return L.child_rows(source, table).select(*L.CHILD_COLUMNS[table])
 
     @cached_property
-    def tables(self) -> Dict[str, DataFrame]:
-        """The fourteen catalogue tables (without row ids)."""
-        cat = {"seasons": L.season_rows(self.usable), "anime": L.title_rows(self.winners)}
+    def tables(self) -> Mapping:
+        """The fourteen catalogue tables (without row ids), built on first access."""
+        makers: Dict[str, Callable[[], DataFrame]] = {
+            "seasons": lambda: L.season_rows(self.usable),
+            "anime": lambda: L.title_rows(self.winners),
+        }
         for kind in TAG_KINDS:
-            cat[kind] = self.tag_dimensions.where(F.col("kind") == kind).drop("kind")
+            makers[kind] = (lambda k: lambda: self.tag_dimensions.where(F.col("kind") == k)
+                            .drop("kind"))(kind)
         for kind in TAG_KINDS:
-            cat[BRIDGES[kind][0]] = L.bridge_table(self.pairs, kind)
+            makers[BRIDGES[kind][0]] = (lambda k: lambda: L.bridge_table(self.pairs, k))(kind)
         for table in CHILDREN:
-            cat[table] = self.child(table)
-        return cat
+            makers[table] = (lambda t: lambda: self.child(t))(table)
+        return LazyTables(makers)
