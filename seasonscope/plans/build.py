@@ -94,17 +94,23 @@ class Build:
         """Deliveries requested by crawl and poll runs."""
         return U.deliveries(self.runs)
 
+    @cached_property
+    def requested_pages(self) -> DataFrame:
+        """Landed files of requested deliveries only, matched before any body is parsed."""
+        keys = self.wanted.select(*U.DELIVERY)
+        return self.pages.join(keys, U.DELIVERY, "left_semi")
+
     @cached_property
     def file_flags(self) -> DataFrame:
-        """Envelope flags of every landed file, without records."""
+        """Envelope flags of every requested landed file, without records."""
         if self._files is not None:
             return self._files.drop("records")
-        return SP.parse_files(self.pages, with_records=False)
+        return SP.parse_files(self.requested_pages, with_records=False)
 
     @cached_property
     def files_raw(self) -> DataFrame:
-        """Envelope flags and full variant records of every landed file."""
-        return SP.parse_files(self.pages)
+        """Envelope flags and full variant records of every requested landed file."""
+        return SP.parse_files(self.requested_pages)
 
     @cached_property
     def files_kept(self) -> DataFrame:
