@@ -49,6 +49,31 @@ def test_matches_duckdb(spark, sf, duck, job, sql):
     assert normal(tuple(r) for r in df.collect()) == normal(expected)
 
 
+def run_script(con, script):
+    """Run a multi-statement script and return the rows of its last statement."""
+    text = "\n".join(line for line in script.splitlines() if not line.strip().startswith("--"))
+    statements = [s for s in text.split(";") if s.strip()]
+    for s in statements[:-1]:
+        con.execute(s)
+    return con.execute(statements[-1]).fetchall()
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("job,sql", [
+    (ingest.page_manifest, ingest.PAGE_MANIFEST_SQL),
+    (ingest.season_record_counts, ingest.SEASON_RECORD_COUNTS_SQL),
+    (ingest.page_failures, ingest.PAGE_FAILURES_SQL),
+])
+def test_completeness_matches_duckdb(spark, data_dir, job, sql, tables):
+    folder = os.path.join(data_dir, tables)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    expected = run_script(con, sql)
+    assert normal(tuple(r) for r in job(spark, folder).collect()) == normal(expected)
+
+
 def test_row_sets_agree(spark, sf):
     counts = {r.row_set: r.row_count for r in normalized.normalize_catalog(spark, sf).collect()}
     assert counts["anime"] == counts["anime_aired"] == counts["anime_broadcast"]
