@@ -10,6 +10,34 @@ from seasonscope.operators import text as T
 from seasonscope.plans.build import Build
 from seasonscope.sources import tables
 
+def _catalogue_sql() -> str:
+    import os
+    from seasonscope.plans.ingest import COMPLETENESS_SQL
+    with open(os.path.join(os.path.dirname(__file__), "catalogue.sql"), encoding="utf-8") as f:
+        return COMPLETENESS_SQL + ";\n" + f.read()
+
+
+# DuckDB statements of catalogue results, built on catalogue.sql, used as tests.
+CATALOGUE_SQL = _catalogue_sql()
+LOAD_TITLES_KEYS_SQL = CATALOGUE_SQL + """;
+SELECT mal_id, season_id, title, title_english, score, scored_by, year FROM titles"""
+LOAD_BRIDGES_SQL = CATALOGUE_SQL + ";\nSELECT kind, anime_id, tag_id FROM pairs"
+TOP_GENRES_SQL = CATALOGUE_SQL + """;
+SELECT p.tag_id AS genre_id, d.name, count(*) AS count
+FROM pairs p JOIN tag_dims d ON d.kind = 'genres' AND d.mal_id = p.tag_id
+WHERE p.kind = 'genres' GROUP BY ALL"""
+GENRES_IN_YEAR_SQL = CATALOGUE_SQL + """;
+SELECT p.tag_id AS genre_id, d.name AS genre_name, count(*) AS total
+FROM aired a JOIN pairs p ON p.kind = 'genres' AND p.anime_id = a.anime_id
+     JOIN tag_dims d ON d.kind = 'genres' AND d.mal_id = p.tag_id
+WHERE a.aired_from >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND a.aired_from < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+GROUP BY ALL"""
+TITLES_IN_YEAR_SQL = CATALOGUE_SQL + """;
+SELECT count(*) AS total FROM aired
+WHERE aired_from >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND aired_from < TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
+
 # DuckDB statement of the tag dimensions (first fetch wins), used as a test.
 TAG_DIMENSIONS_SQL = """
 SELECT kind, mal_id, name, url, count FROM (

@@ -26,7 +26,8 @@ SELECT page_id, batch_id, media_type, year, season, page, fetched_at, failed,
          AS last_visible_page,
        NOT failed AND coalesce(json_type(json_extract(body, '$.data')) = 'ARRAY', false) AS has_data,
        CASE WHEN NOT failed AND json_type(json_extract(body, '$.data')) = 'ARRAY'
-            THEN json_array_length(json_extract(body, '$.data')) END AS records
+            THEN json_array_length(json_extract(body, '$.data')) END AS records,
+       body
 FROM files;
 
 CREATE OR REPLACE TEMP TABLE status AS

@@ -58,8 +58,20 @@ def run_script(con, script):
     return con.execute(statements[-1]).fetchall()
 
 
+def project(job, cols):
+    def run(spark, folder):
+        return job(spark, folder).select(*cols)
+    return run
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize("job,sql", [
+    (project(catalog.load_titles, ["mal_id", "season_id", "title", "title_english", "score",
+                                   "scored_by", "year"]), catalog.LOAD_TITLES_KEYS_SQL),
+    (catalog.load_bridges, catalog.LOAD_BRIDGES_SQL),
+    (catalog.top_genres, catalog.TOP_GENRES_SQL),
+    (catalog.genres_in_year, catalog.GENRES_IN_YEAR_SQL),
+    (catalog.titles_in_year, catalog.TITLES_IN_YEAR_SQL),
     (ingest.page_manifest, ingest.PAGE_MANIFEST_SQL),
     (ingest.season_record_counts, ingest.SEASON_RECORD_COUNTS_SQL),
     (ingest.page_failures, ingest.PAGE_FAILURES_SQL),
