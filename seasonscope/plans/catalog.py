@@ -38,6 +38,65 @@ SELECT count(*) AS total FROM aired
 WHERE aired_from >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
   AND aired_from < TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
 
+_ISEKAI = """
+CREATE OR REPLACE TEMP TABLE themed AS
+SELECT DISTINCT p.anime_id FROM pairs p JOIN tag_dims d ON d.kind = 'themes' AND d.mal_id = p.tag_id
+WHERE p.kind = 'themes' AND d.name = 'Isekai'"""
+_IN_2024 = """a.aired_from >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND a.aired_from < TIMESTAMPTZ '2025-01-01 00:00:00+00'"""
+THEMES_IN_YEAR_SQL = CATALOGUE_SQL + f""";
+SELECT p.tag_id AS theme_id, d.name AS theme_name, count(*) AS total
+FROM aired a JOIN pairs p ON p.kind = 'themes' AND p.anime_id = a.anime_id
+     JOIN tag_dims d ON d.kind = 'themes' AND d.mal_id = p.tag_id
+WHERE {_IN_2024}
+GROUP BY ALL"""
+THEME_COUNT_IN_YEAR_SQL = THEMES_IN_YEAR_SQL + "\nHAVING d.name = 'Isekai'"
+THEME_SHARE_IN_YEAR_SQL = CATALOGUE_SQL + f""";
+WITH t AS (
+  SELECT count(*) AS n FROM aired a JOIN pairs p ON p.kind = 'themes' AND p.anime_id = a.anime_id
+       JOIN tag_dims d ON d.kind = 'themes' AND d.mal_id = p.tag_id
+  WHERE {_IN_2024} AND d.name = 'Isekai'),
+y AS (SELECT count(*) AS n FROM aired a WHERE {_IN_2024})
+SELECT t.n AS theme_total, y.n AS year_total,
+       CASE WHEN y.n = 0 THEN NULL ELSE t.n / y.n END AS share
+FROM t, y"""
+THEME_TREND_BY_YEAR_SQL = CATALOGUE_SQL + ";" + _ISEKAI + """;
+SELECT strftime(timezone('UTC', a.aired_from), '%Y') AS year, count(DISTINCT a.anime_id) AS title_count
+FROM aired a JOIN themed t USING (anime_id)
+GROUP BY ALL"""
+THEME_TREND_BY_SEASON_SQL = CATALOGUE_SQL + ";" + _ISEKAI + """;
+SELECT s.year, s.season, count(DISTINCT ti.mal_id) AS title_count
+FROM titles ti JOIN themed t ON t.anime_id = ti.mal_id JOIN seasons s ON s.id = ti.season_id
+GROUP BY ALL"""
+GENRES_WITH_THEME_SQL = CATALOGUE_SQL + ";" + _ISEKAI + """;
+SELECT d.name AS genre_name, count(DISTINCT p.anime_id) AS title_count
+FROM pairs p JOIN themed t USING (anime_id)
+     JOIN tag_dims d ON d.kind = 'genres' AND d.mal_id = p.tag_id
+WHERE p.kind = 'genres'
+GROUP BY ALL"""
+EARLIEST_WITH_THEME_SQL = CATALOGUE_SQL + ";" + _ISEKAI + """;
+SELECT CAST(row_number() OVER (ORDER BY aired_from NULLS FIRST, mal_id) AS INTEGER) AS rank,
+       mal_id, title, aired_from
+FROM (SELECT ti.mal_id, ti.title,
+             CASE WHEN json_type(ti.rec, '$.aired.from') = 'VARCHAR'
+                  THEN ti.rec ->> '$.aired.from' END AS aired_from
+      FROM titles ti JOIN themed t ON t.anime_id = ti.mal_id)
+ORDER BY rank LIMIT 10"""
+SEASON_DIMENSION_SQL = CATALOGUE_SQL + ";\nSELECT id, year, season FROM seasons"
+TAG_COOCCURRENCE_SQL = CATALOGUE_SQL + """;
+SELECT a.kind AS kind_a, a.tag_id AS tag_id_a, b.kind AS kind_b, b.tag_id AS tag_id_b,
+       count(*) AS title_count
+FROM pairs a JOIN pairs b ON a.anime_id = b.anime_id
+ AND (a.kind < b.kind OR (a.kind = b.kind AND a.tag_id < b.tag_id))
+GROUP BY ALL"""
+YEAR_MISMATCHES_SQL = CATALOGUE_SQL + """;
+SELECT mal_id, requested_year, payload_year, aired_year FROM (
+  SELECT ti.mal_id, CAST(ti.season_id // 10 AS INTEGER) AS requested_year, ti.year AS payload_year,
+         CAST(year(timezone('UTC', a.aired_from)) AS INTEGER) AS aired_year
+  FROM titles ti LEFT JOIN aired a ON a.anime_id = ti.mal_id)
+WHERE coalesce(requested_year <> payload_year, false) OR coalesce(requested_year <> aired_year, false)
+   OR coalesce(payload_year <> aired_year, false)"""
+
 # DuckDB statement of the tag dimensions (first fetch wins), used as a test.
 TAG_DIMENSIONS_SQL = """
 SELECT kind, mal_id, name, url, count FROM (

@@ -1,7 +1,7 @@
 -- The catalogue of accepted records in DuckDB SQL, after completeness.sql.
 -- Builds: records (assembled records of usable deliveries with validation),
 -- titles (first accepted version of each mal_id), pairs (title-tag pairs),
--- aired (air start of each stored title) and tag_dims (first fetch wins).
+-- aired (air start of each stored title), seasons and tag_dims (first fetch wins).
 CREATE OR REPLACE TEMP TABLE records AS
 WITH chosen AS (
   SELECT f.*, s.n,
@@ -81,10 +81,17 @@ WHERE r.accepted;
 
 CREATE OR REPLACE TEMP TABLE aired AS
 SELECT mal_id AS anime_id,
-       CASE WHEN json_type(rec, '$.aired.from') = 'VARCHAR'
-            THEN TRY_CAST(rec ->> '$.aired.from' AS TIMESTAMPTZ) END AS aired_from
+       CASE WHEN json_type(rec, '$.aired.from') <> 'VARCHAR' THEN NULL
+            WHEN regexp_full_match(rec ->> '$.aired.from', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST((rec ->> '$.aired.from') || 'T00:00:00+00:00' AS TIMESTAMPTZ)
+            ELSE TRY_CAST(rec ->> '$.aired.from' AS TIMESTAMPTZ) END AS aired_from
 FROM titles;
 
+CREATE OR REPLACE TEMP TABLE seasons AS
+SELECT DISTINCT CAST(year AS BIGINT) * 10 + CASE season WHEN 'winter' THEN 1 WHEN 'spring' THEN 2
+                WHEN 'summer' THEN 3 WHEN 'fall' THEN 4 END AS id, year, season
+FROM status WHERE usable;
+
 CREATE OR REPLACE TEMP TABLE tag_dims AS
 SELECT kind, mal_id, name, url, count FROM (
   SELECT *, row_number() OVER (PARTITION BY kind, mal_id

@@ -72,6 +72,16 @@ def project(job, cols):
     (catalog.top_genres, catalog.TOP_GENRES_SQL),
     (catalog.genres_in_year, catalog.GENRES_IN_YEAR_SQL),
     (catalog.titles_in_year, catalog.TITLES_IN_YEAR_SQL),
+    (catalog.themes_in_year, catalog.THEMES_IN_YEAR_SQL),
+    (catalog.theme_count_in_year, catalog.THEME_COUNT_IN_YEAR_SQL),
+    (catalog.theme_share_in_year, catalog.THEME_SHARE_IN_YEAR_SQL),
+    (catalog.theme_trend_by_year, catalog.THEME_TREND_BY_YEAR_SQL),
+    (catalog.theme_trend_by_season, catalog.THEME_TREND_BY_SEASON_SQL),
+    (catalog.genres_with_theme, catalog.GENRES_WITH_THEME_SQL),
+    (catalog.earliest_with_theme, catalog.EARLIEST_WITH_THEME_SQL),
+    (catalog.season_dimension, catalog.SEASON_DIMENSION_SQL),
+    (catalog.tag_cooccurrence, catalog.TAG_COOCCURRENCE_SQL),
+    (catalog.year_mismatches, catalog.YEAR_MISMATCHES_SQL),
     (ingest.page_manifest, ingest.PAGE_MANIFEST_SQL),
     (ingest.season_record_counts, ingest.SEASON_RECORD_COUNTS_SQL),
     (ingest.page_failures, ingest.PAGE_FAILURES_SQL),
