@@ -8,17 +8,10 @@ from seasonscope.operators import load as L
 from seasonscope.operators import reports as Q
 from seasonscope.operators import text as T
 from seasonscope.plans.build import Build
+from seasonscope.plans.sqltext import CATALOGUE_SQL
 from seasonscope.sources import tables
 
-def _catalogue_sql() -> str:
-    import os
-    from seasonscope.plans.ingest import COMPLETENESS_SQL
-    with open(os.path.join(os.path.dirname(__file__), "catalogue.sql"), encoding="utf-8") as f:
-        return COMPLETENESS_SQL + ";\n" + f.read()
-
-
 # DuckDB statements of catalogue results, built on catalogue.sql, used as tests.
-CATALOGUE_SQL = _catalogue_sql()
 LOAD_TITLES_KEYS_SQL = CATALOGUE_SQL + """;
 SELECT mal_id, season_id, title, title_english, score, scored_by, year FROM titles"""
 LOAD_BRIDGES_SQL = CATALOGUE_SQL + ";\nSELECT kind, anime_id, tag_id FROM pairs"
@@ -97,6 +90,35 @@ SELECT mal_id, requested_year, payload_year, aired_year FROM (
 WHERE coalesce(requested_year <> payload_year, false) OR coalesce(requested_year <> aired_year, false)
    OR coalesce(payload_year <> aired_year, false)"""
 
+LOAD_BROADCAST_SQL = CATALOGUE_SQL + """;
+SELECT mal_id AS anime_id,
+       CASE WHEN json_type(rec, '$.broadcast.day') = 'VARCHAR' THEN rec ->> '$.broadcast.day' END AS day,
+       CASE WHEN json_type(rec, '$.broadcast.time') = 'VARCHAR' THEN rec ->> '$.broadcast.time' END AS time,
+       CASE WHEN json_type(rec, '$.broadcast.timezone') = 'VARCHAR'
+            THEN rec ->> '$.broadcast.timezone' END AS timezone,
+       CASE WHEN json_type(rec, '$.broadcast.string') = 'VARCHAR'
+            THEN rec ->> '$.broadcast.string' END AS string_text
+FROM titles"""
+
+
+def _load_companies_sql(kind: str, id_col: str) -> str:
+    return CATALOGUE_SQL + f""";
+SELECT mal_id AS anime_id, CAST(i - 1 AS INTEGER) AS idx,
+       CASE WHEN json_type(c, '$.mal_id') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(c ->> '$.mal_id' AS BIGINT) END AS {id_col},
+       CASE WHEN json_type(c, '$.type') = 'VARCHAR' THEN c ->> '$.type' END AS type,
+       CASE WHEN json_type(c, '$.name') = 'VARCHAR' THEN c ->> '$.name' END AS name,
+       CASE WHEN json_type(c, '$.url') = 'VARCHAR' THEN c ->> '$.url' END AS url
+FROM (SELECT *, unnest(CAST(json_extract(rec, '$.{kind}') AS JSON[])) AS c,
+             unnest(generate_series(1, CAST(json_array_length(json_extract(rec, '$.{kind}')) AS BIGINT))) AS i
+      FROM titles)"""
+
+
+LOAD_STUDIOS_SQL = _load_companies_sql("studios", "studio_id")
+LOAD_PRODUCERS_SQL = _load_companies_sql("producers", "producer_id")
+SAMPLE_TITLES_SQL = CATALOGUE_SQL + """;
+SELECT mal_id, title FROM titles ORDER BY md5('0|' || CAST(mal_id AS VARCHAR)), mal_id LIMIT 20"""
+
 # DuckDB statement of the tag dimensions (first fetch wins), used as a test.
 TAG_DIMENSIONS_SQL = """
 SELECT kind, mal_id, name, url, count FROM (

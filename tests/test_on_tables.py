@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from seasonscope.plans import catalog, ingest, loading, normalized
+from seasonscope.plans import catalog, ingest, loading, maintenance, normalized
 
 TABLES = ["listing_pages", "crawl_runs", "tag_lists", "failure_ledger", "season_snapshots",
           "stop_words"]
@@ -82,6 +82,21 @@ def project(job, cols):
     (catalog.season_dimension, catalog.SEASON_DIMENSION_SQL),
     (catalog.tag_cooccurrence, catalog.TAG_COOCCURRENCE_SQL),
     (catalog.year_mismatches, catalog.YEAR_MISMATCHES_SQL),
+    (catalog.load_broadcast, catalog.LOAD_BROADCAST_SQL),
+    (catalog.load_studios, catalog.LOAD_STUDIOS_SQL),
+    (catalog.load_producers, catalog.LOAD_PRODUCERS_SQL),
+    (catalog.sample_titles, catalog.SAMPLE_TITLES_SQL),
+    (normalized.explode_genres, normalized.EXPLODE_GENRES_SQL),
+    (normalized.explode_themes, normalized.EXPLODE_THEMES_SQL),
+    (normalized.explode_demographics, normalized.EXPLODE_DEMOGRAPHICS_SQL),
+    (normalized.explode_explicit_genres, normalized.EXPLODE_EXPLICIT_GENRES_SQL),
+    (normalized.extract_broadcast, normalized.EXTRACT_BROADCAST_SQL),
+    (normalized.explode_studios, normalized.EXPLODE_STUDIOS_SQL),
+    (normalized.explode_producers, normalized.EXPLODE_PRODUCERS_SQL),
+    (normalized.normalize_catalog, normalized.NORMALIZE_CATALOG_SQL),
+    (ingest.quarantine_seasons, ingest.QUARANTINE_SEASONS_SQL),
+    (ingest.invalid_records, ingest.INVALID_RECORDS_SQL),
+    (maintenance.resume_stopped_runs, ingest.RESUME_STOPPED_RUNS_SQL),
     (ingest.page_manifest, ingest.PAGE_MANIFEST_SQL),
     (ingest.season_record_counts, ingest.SEASON_RECORD_COUNTS_SQL),
     (ingest.page_failures, ingest.PAGE_FAILURES_SQL),
