@@ -119,6 +119,59 @@ LOAD_PRODUCERS_SQL = _load_companies_sql("producers", "producer_id")
 SAMPLE_TITLES_SQL = CATALOGUE_SQL + """;
 SELECT mal_id, title FROM titles ORDER BY md5('0|' || CAST(mal_id AS VARCHAR)), mal_id LIMIT 20"""
 
+# White space as Python defines it: Unicode White_Space plus U+001C..U+001F.
+_WS = ("[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
+       "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+_EFFECTIVE = CATALOGUE_SQL + f""";
+CREATE OR REPLACE TEMP TABLE effective AS
+SELECT mal_id, CASE WHEN regexp_matches(coalesce(title_english, ''), '[^{_WS[1:-1]}]')
+                    THEN title_english ELSE title END AS effective
+FROM titles;
+CREATE OR REPLACE TEMP TABLE tokens AS
+SELECT mal_id, CAST(i - 1 AS INTEGER) AS pos, w AS word FROM (
+  SELECT mal_id, unnest(ws) AS w, unnest(generate_series(1, CAST(len(ws) AS BIGINT))) AS i
+  FROM (SELECT mal_id, CASE WHEN t = '' THEN [] ELSE regexp_split_to_array(t, '{_WS}+') END AS ws
+        FROM (SELECT mal_id, regexp_replace(regexp_replace(lower(effective), '[^a-z{_WS[1:-1]}]', '', 'g'),
+                                            '^{_WS}+|{_WS}+$', '', 'g') AS t
+              FROM effective WHERE effective IS NOT NULL AND effective <> '')))
+WHERE length(w) > 1 AND w NOT IN (SELECT word FROM stop_words)"""
+EFFECTIVE_TITLE_SQL = _EFFECTIVE + """;
+SELECT mal_id, effective FROM effective WHERE effective IS NOT NULL AND effective <> ''"""
+TITLE_TOKENS_SQL = _EFFECTIVE + ";\nSELECT mal_id, pos, word FROM tokens"
+TOP_TITLE_WORDS_SQL = _EFFECTIVE + """;
+SELECT CAST(row_number() OVER (ORDER BY n DESC, first_mal_id, first_pos) AS INTEGER) AS rank,
+       word, n AS count
+FROM (SELECT word, count(*) AS n, arg_min(mal_id, (mal_id, pos)) AS first_mal_id,
+             arg_min(pos, (mal_id, pos)) AS first_pos
+      FROM tokens GROUP BY word)
+ORDER BY rank LIMIT 30"""
+BRIDGE_JSON_MISMATCH_SQL = CATALOGUE_SQL + """;
+WITH j AS (
+  SELECT mal_id, list_sort(list_distinct(list_transform(CAST(json_extract(rec, '$.genres') AS JSON[]),
+                                                        lambda x: CAST(x ->> '$.mal_id' AS BIGINT)))) AS js
+  FROM titles),
+b AS (SELECT anime_id AS mal_id, list_sort(list(DISTINCT tag_id)) AS bs
+      FROM pairs WHERE kind = 'genres' GROUP BY anime_id)
+SELECT j.mal_id, CAST(len(j.js) AS INTEGER) AS json_genres,
+       CAST(len(coalesce(b.bs, [])) AS INTEGER) AS bridge_genres,
+       CAST(len(list_filter(coalesce(b.bs, []), lambda x: NOT list_contains(j.js, x))) AS INTEGER) AS extra
+FROM j LEFT JOIN b USING (mal_id)
+WHERE j.js <> coalesce(b.bs, [])"""
+ORPHAN_REFERENCES_SQL = CATALOGUE_SQL + """;
+SELECT CASE p.kind WHEN 'genres' THEN 'anime_genres' WHEN 'themes' THEN 'anime_themes'
+                   WHEN 'demographics' THEN 'anime_demographics'
+                   ELSE 'anime_explicit_genres' END AS table_name,
+       CASE p.kind WHEN 'genres' THEN 'genre_id' WHEN 'themes' THEN 'theme_id'
+                   WHEN 'demographics' THEN 'demographic_id' ELSE 'explicit_genre_id' END AS column_name,
+       p.tag_id AS value, count(*) AS rows
+FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM tag_dims d WHERE d.kind = p.kind AND d.mal_id = p.tag_id)
+GROUP BY ALL
+UNION ALL
+SELECT 'anime', 'season_id', season_id, count(*) FROM titles
+WHERE season_id IS NOT NULL AND season_id NOT IN (SELECT id FROM seasons) GROUP BY ALL"""
+APPROX_THEME_TREND_BY_YEAR_SQL = THEME_TREND_BY_YEAR_SQL.replace(
+    "count(DISTINCT a.anime_id) AS title_count", "CAST(count(DISTINCT a.anime_id) AS DOUBLE) AS approx_title_count")
+
 # DuckDB statement of the tag dimensions (first fetch wins), used as a test.
 TAG_DIMENSIONS_SQL = """
 SELECT kind, mal_id, name, url, count FROM (

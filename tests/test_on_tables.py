@@ -83,6 +83,12 @@ def project(job, cols):
     (catalog.tag_cooccurrence, catalog.TAG_COOCCURRENCE_SQL),
     (catalog.year_mismatches, catalog.YEAR_MISMATCHES_SQL),
     (catalog.load_broadcast, catalog.LOAD_BROADCAST_SQL),
+    (catalog.effective_title, catalog.EFFECTIVE_TITLE_SQL),
+    (catalog.title_tokens, catalog.TITLE_TOKENS_SQL),
+    (catalog.top_title_words, catalog.TOP_TITLE_WORDS_SQL),
+    (catalog.bridge_json_mismatch, catalog.BRIDGE_JSON_MISMATCH_SQL),
+    (catalog.orphan_references, catalog.ORPHAN_REFERENCES_SQL),
+    (catalog.approx_theme_trend_by_year, catalog.APPROX_THEME_TREND_BY_YEAR_SQL),
     (catalog.load_studios, catalog.LOAD_STUDIOS_SQL),
     (catalog.load_producers, catalog.LOAD_PRODUCERS_SQL),
     (catalog.sample_titles, catalog.SAMPLE_TITLES_SQL),
