@@ -58,12 +58,15 @@ class StreamingLoad:
         pending = [r for r in order if r not in done]
         if final or not pending:
             return pending
-        build = Build(self.spark, self.source_dir, pages=self.staged_pages(), runs=self.runs)
+        # Only runs not loaded yet are checked, so the check shrinks as runs commit.
+        open_runs = self.runs.where(F.col("batch_id").isin(pending))
+        pages = self.staged_pages().where(F.col("batch_id").isin(pending))
+        build = Build(self.spark, self.source_dir, pages=pages, runs=open_runs)
         manifest = P.page_manifest(build.file_flags, build.wanted)
         status = P.delivery_status(build.file_flags, build.wanted)
         incomplete = (manifest.where(~F.col("landed")).select("batch_id")
                       .unionByName(status.where(~F.col("usable")).select("batch_id"))
-                      .unionByName(self.runs.where(F.col("ended_at").isNull()).select("batch_id")))
+                      .unionByName(open_runs.where(F.col("ended_at").isNull()).select("batch_id")))
         blocked = {r.batch_id for r in incomplete.distinct().collect()}
         ready = []
         for r in pending:
