@@ -172,6 +172,28 @@ WHERE season_id IS NOT NULL AND season_id NOT IN (SELECT id FROM seasons) GROUP
 APPROX_THEME_TREND_BY_YEAR_SQL = THEME_TREND_BY_YEAR_SQL.replace(
     "count(DISTINCT a.anime_id) AS title_count", "CAST(count(DISTINCT a.anime_id) AS DOUBLE) AS approx_title_count")
 
+LOAD_AIRED_SQL = CATALOGUE_SQL + """;
+SELECT mal_id AS anime_id,
+       CAST(timezone('UTC', CASE WHEN json_type(rec, '$.aired.from') <> 'VARCHAR' THEN NULL
+            WHEN regexp_full_match(rec ->> '$.aired.from', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST((rec ->> '$.aired.from') || 'T00:00:00+00:00' AS TIMESTAMPTZ)
+            ELSE TRY_CAST(rec ->> '$.aired.from' AS TIMESTAMPTZ) END) AS TIMESTAMP) AS aired_from,
+       CAST(timezone('UTC', CASE WHEN json_type(rec, '$.aired.to') <> 'VARCHAR' THEN NULL
+            WHEN regexp_full_match(rec ->> '$.aired.to', '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN TRY_CAST((rec ->> '$.aired.to') || 'T00:00:00+00:00' AS TIMESTAMPTZ)
+            ELSE TRY_CAST(rec ->> '$.aired.to' AS TIMESTAMPTZ) END) AS TIMESTAMP) AS aired_to,
+       CASE WHEN json_type(rec, '$.aired.string') = 'VARCHAR' THEN rec ->> '$.aired.string' END
+         AS string_text
+FROM titles"""
+APPROX_DISTINCT_TITLES_PER_SEASON_SQL = CATALOGUE_SQL + """;
+SELECT s.year, s.season,
+       CAST(count(DISTINCT CASE WHEN json_type(r.rec, '$.mal_id') IN ('BIGINT', 'UBIGINT')
+                                THEN CAST(r.rec ->> '$.mal_id' AS BIGINT) END) AS DOUBLE) AS approx_titles,
+       s.deliveries
+FROM (SELECT year, season, count(*) AS deliveries FROM status WHERE usable GROUP BY ALL) s
+     LEFT JOIN records r USING (year, season)
+GROUP BY ALL"""
+
 # DuckDB statement of the tag dimensions (first fetch wins), used as a test.
 TAG_DIMENSIONS_SQL = """
 SELECT kind, mal_id, name, url, count FROM (

@@ -30,6 +30,14 @@ def _text(path: str) -> str:
     return f"CASE WHEN json_type(rec, '{path}') = 'VARCHAR' THEN rec ->> '{path}' END"
 
 
+def _instant(path: str) -> str:
+    """ISO text read as an instant; a bare date is midnight UTC."""
+    return (f"CASE WHEN json_type(rec, '{path}') <> 'VARCHAR' THEN NULL "
+            f"WHEN regexp_full_match(rec ->> '{path}', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST((rec ->> '{path}') || 'T00:00:00+00:00' AS TIMESTAMPTZ) "
+            f"ELSE TRY_CAST(rec ->> '{path}' AS TIMESTAMPTZ) END")
+
+
 def _int(path: str) -> str:
     return (f"CASE WHEN json_type(rec, '{path}') IN ('BIGINT', 'UBIGINT') "
             f"THEN CAST(rec ->> '{path}' AS BIGINT) END")
@@ -120,3 +128,10 @@ def extract_aired(spark: SparkSession, source_dir: str) -> DataFrame:
 def normalize_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each of the nine row sets, from one pass over the records."""
     return N.normalize_counts(Build(spark, source_dir).parsed)
+
+EXTRACT_AIRED_SQL = CATALOGUE_SQL + f""";
+SELECT {_KEYS}, CAST(r.rec ->> '$.mal_id' AS BIGINT) AS anime_id,
+       CAST(timezone('UTC', {_instant("$.aired.from")}) AS TIMESTAMP) AS aired_from,
+       CAST(timezone('UTC', {_instant("$.aired.to")}) AS TIMESTAMP) AS aired_to,
+       {_text('$.aired.string')} AS string_text
+FROM records r WHERE accepted"""

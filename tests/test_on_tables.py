@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from seasonscope.plans import catalog, ingest, loading, maintenance, normalized
+from seasonscope.plans import catalog, ingest, loading, maintenance, normalized, repair
 
 TABLES = ["listing_pages", "crawl_runs", "tag_lists", "failure_ledger", "season_snapshots",
           "stop_words"]
@@ -83,6 +83,13 @@ def project(job, cols):
     (catalog.tag_cooccurrence, catalog.TAG_COOCCURRENCE_SQL),
     (catalog.year_mismatches, catalog.YEAR_MISMATCHES_SQL),
     (catalog.load_broadcast, catalog.LOAD_BROADCAST_SQL),
+    (catalog.load_aired, catalog.LOAD_AIRED_SQL),
+    (normalized.extract_aired, normalized.EXTRACT_AIRED_SQL),
+    (catalog.approx_distinct_titles_per_season, catalog.APPROX_DISTINCT_TITLES_PER_SEASON_SQL),
+    (maintenance.scan_tag_lists, maintenance.SCAN_TAG_LISTS_SQL),
+    (repair.scan_failure_ledger, repair.SCAN_FAILURE_LEDGER_SQL),
+    (repair.failure_keys, repair.FAILURE_KEYS_SQL),
+    (repair.replay_plan, repair.REPLAY_PLAN_SQL),
     (catalog.effective_title, catalog.EFFECTIVE_TITLE_SQL),
     (catalog.title_tokens, catalog.TITLE_TOKENS_SQL),
     (catalog.top_title_words, catalog.TOP_TITLE_WORDS_SQL),
@@ -113,7 +120,7 @@ def test_completeness_matches_duckdb(spark, data_dir, job, sql, tables):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    expected = run_script(con, sql)
+    expected = run_script(con, sql) if ";" in sql else con.execute(sql).fetchall()
     assert normal(tuple(r) for r in job(spark, folder).collect()) == normal(expected)
 
 
