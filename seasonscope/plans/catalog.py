@@ -399,3 +399,13 @@ def poll_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per title delivered more than once, how its score moved across accepted versions."""
     from seasonscope.operators import normalize as N
     return Q.score_drift(N.flatten_titles(Build(spark, source_dir).parsed))
+
+
+def stored_catalog(spark: SparkSession, catalog_dir: str):
+    """The committed tables of a stored catalogue, as the mapping reports take.
+
+    ``operators.reports`` and ``operators.text`` functions accept it directly,
+    so reports read the stored tables instead of re-deriving them from pages.
+    """
+    from seasonscope.sources.catalog import CatalogStore
+    return CatalogStore(spark, catalog_dir).tables()

@@ -71,3 +71,15 @@ def test_ledger_scan_tolerates_missing_and_corrupt(spark, tmp_path):
     (bad / "part-0.parquet").write_bytes(b"not a parquet file")
     df = ledger.scan_failure_ledger(spark, str(bad))
     assert df.count() == 0 and "aiohttp_error" in df.columns
+
+
+def test_reports_over_stored_catalogue_equal_lazy_ones(spark, small_source, tmp_path):
+    from seasonscope.operators import reports as Q
+    from seasonscope.plans import catalog
+    root = str(tmp_path / "cat")
+    loading.crawl_load(spark, small_source, root)
+    stored = catalog.stored_catalog(spark, root)
+    assert [tuple(r) for r in Q.top_genres(stored).collect()] == \
+        [tuple(r) for r in catalog.top_genres(spark, small_source).collect()]
+    assert [tuple(r) for r in Q.theme_trend_by_season(stored).collect()] == \
+        [tuple(r) for r in catalog.theme_trend_by_season(spark, small_source).collect()]
