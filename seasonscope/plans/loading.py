@@ -17,7 +17,7 @@ from seasonscope.operators import normalize as N
 from seasonscope.operators import pages as P
 from seasonscope.operators.runs import DELIVERY
 from seasonscope.plans.build import Build
-from seasonscope.session import workspace
+from seasonscope.session import checkpoint_dir, workspace
 from seasonscope.sources import ledger as LG
 from seasonscope.sources import tables
 from seasonscope.sources.catalog import CatalogStore
@@ -51,6 +51,7 @@ def stored_pairs(stored: Dict[str, DataFrame]) -> DataFrame:
 
 
 def _with_ids(df: DataFrame, table: str, base: int, order: List[str]) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
     return L.dense_ids(stable, [F.col(c).asc_nulls_first() for c in order], base)
 
