@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from seasonscope.plans import catalog, ingest, loading, maintenance, normalized, repair
+from seasonscope.plans import catalog, ingest, loading, maintenance, normalized, repair, snapshots
 
 TABLES = ["listing_pages", "crawl_runs", "tag_lists", "failure_ledger", "season_snapshots",
           "stop_words"]
@@ -90,6 +90,9 @@ def project(job, cols):
     (repair.scan_failure_ledger, repair.SCAN_FAILURE_LEDGER_SQL),
     (repair.failure_keys, repair.FAILURE_KEYS_SQL),
     (repair.replay_plan, repair.REPLAY_PLAN_SQL),
+    (snapshots.snapshot_build, snapshots.SNAPSHOT_BUILD_SQL),
+    (snapshots.write_snapshot, snapshots.WRITE_SNAPSHOT_SQL),
+    (maintenance.compact_landed_pages, maintenance.COMPACT_LANDED_PAGES_SQL),
     (catalog.effective_title, catalog.EFFECTIVE_TITLE_SQL),
     (catalog.title_tokens, catalog.TITLE_TOKENS_SQL),
     (catalog.top_title_words, catalog.TOP_TITLE_WORDS_SQL),
