@@ -28,10 +28,14 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
 
 
 def insert_if_absent(new: DataFrame, existing: Optional[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Rows of ``new`` whose key is not stored yet."""
+    """Rows of ``new`` whose key is not stored yet.
+
+    An anti join is unaffected by repeated keys on its right side, so the
+    stored keys are not deduplicated first (that would be one more shuffle).
+    """
     if existing is None:
         return new
-    return new.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+    return new.join(existing.select(*keys), list(keys), "left_anti")
 
 
 def season_rows(usable: DataFrame) -> DataFrame:

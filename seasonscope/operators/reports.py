@@ -69,10 +69,14 @@ def theme_share_in_year(cat: Catalog, theme: str = "Isekai", year: int = 2024) -
 
 
 def themed_titles(cat: Catalog, theme: str) -> DataFrame:
-    """Distinct anime_ids with a theme row whose dimension name equals ``theme``."""
+    """anime_ids with a theme row whose dimension name equals ``theme``.
+
+    Callers use it only on the right of semi joins, where repeated ids change
+    nothing, so it is not deduplicated (no extra shuffle).
+    """
     ids = small(cat["themes"].where(F.col("name") == F.lit(theme))
                 .select(F.col("mal_id").alias("theme_id")))
-    return cat["anime_themes"].join(ids, "theme_id", "left_semi").select("anime_id").distinct()
+    return cat["anime_themes"].join(ids, "theme_id", "left_semi").select("anime_id")
 
 
 def _trend_rows(cat: Catalog, theme: str, year_basis: str) -> DataFrame:

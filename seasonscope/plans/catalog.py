@@ -270,7 +270,7 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     out = None
     for table, column, parent in checks:
         refs = cat[table].select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
-        part = (refs.join(parent.distinct(), "_k", "left_anti").groupBy("_k")
+        part = (refs.join(parent, "_k", "left_anti").groupBy("_k")
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                         F.col("_k").alias("value"), "rows"))
