@@ -83,3 +83,10 @@ def test_reports_over_stored_catalogue_equal_lazy_ones(spark, small_source, tmp_
         [tuple(r) for r in catalog.top_genres(spark, small_source).collect()]
     assert [tuple(r) for r in Q.theme_trend_by_season(stored).collect()] == \
         [tuple(r) for r in catalog.theme_trend_by_season(spark, small_source).collect()]
+
+
+def test_load_options_reach_the_stored_tables(spark, small_source, tmp_path):
+    append = loading.crawl_load(spark, small_source, str(tmp_path / "append"), children="append")
+    assert append.read("anime_aired_schedule").count() == 6
+    per_record = loading.crawl_load(spark, small_source, str(tmp_path / "record"), reject="record")
+    assert sorted(r.mal_id for r in per_record.read("anime").collect()) == [1, 2, 3, 4, 5, 6]
