@@ -90,7 +90,9 @@ class StreamingLoad:
             self.on_commit(self)
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.staged_dir}/epoch={epoch_id}")
+        # Partitioned by run, so checks of runs not yet loaded prune the rest.
+        (batch.write.mode("overwrite").partitionBy("batch_id")
+         .parquet(f"{self.staged_dir}/epoch={epoch_id}"))
         self.load_ready(final=False)
 
     def run(self, files_per_trigger: int = 1) -> CatalogStore:
