@@ -162,11 +162,13 @@ def _pairs_between(members: DataFrame, components: DataFrame, texts: DataFrame)
     largest = (placed.groupBy("key", "component").agg(F.count("*").alias("count"))
                .groupBy("key").agg(F.max(F.struct("count", "component")).alias("largest"))
                .select("key", F.col("largest.component").alias("largest")))
-    placed = placed.join(largest, "key")
+    own_keys = placed.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    placed = placed.join(largest, "key").join(own_keys, "node")
     return placed.where("component <> largest").alias("x").join(placed.alias("y"), F.expr(f"""
         x.key = y.key AND x.component <> y.component AND (y.component = y.largest OR x.node < y.node)
         AND bit_count(x.sketch_a ^ y.sketch_a) + bit_count(x.sketch_b ^ y.sketch_b) <= {SKETCH_BITS}
         AND (100 + {SIMILARITY}) * least(x.shared, y.shared) >= {SIMILARITY} * (x.n_shingles + y.n_shingles)
+        AND x.key = array_min(array_intersect(x.keys, y.keys))
         """)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
