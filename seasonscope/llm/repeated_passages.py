@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonscope.llm.wordhash import Words, hashed_words
+from seasonscope.llm.wordhash import Words, hashed_words, mix
 from seasonscope.session import checkpoint_dir
 
 WINDOW = 20
@@ -59,6 +59,26 @@ def anchors(words: Words, length: int = WINDOW) -> tuple[np.ndarray, ...]:
     return text, begin - first[text], count, least, around
 
 
+def _settled(doc: np.ndarray, start: np.ndarray, key: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Settle repeats within one batch.
+
+    Returns the keys to shuffle by, which rows repeat an earlier row of the
+    batch with equal keys, and the order of the rows that this refers to. Settled
+    rows need not meet the others, so their keys are spread. A second row of the
+    same place is left out.
+    """
+    order = np.lexsort((start, doc, *more, key))
+    same = np.ones(len(order), dtype=bool)
+    same[:1] = False
+    for column in (key, *more):
+        same[1:] &= column[order][1:] == column[order][:-1]
+    leader = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    repeat = same & ((doc[order] != doc[leader]) | (start[order] != start[leader]))
+    order, repeat = order[repeat | ~same], repeat[repeat | ~same]
+    return np.where(repeat, mix(doc[order].astype(np.uint64) * np.uint64(1 << 24) + start[order].astype(np.uint64)).view(np.int64),
+                    key[order]), repeat, order
+
+
 ANCHOR_ROWS = "anchor bigint, around bigint, doc_id bigint, start int, windows int, repeat boolean"
 
 
@@ -73,22 +93,11 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not parts[0]:
             continue
         doc, start, count, anchor, around = map(np.concatenate, parts)
-        order = np.lexsort((start, doc, around, anchor))
-        doc, start, count, anchor, around = (x[order] for x in (doc, start, count, anchor, around))
-        same = np.r_[False, (anchor[1:] == anchor[:-1]) & (around[1:] == around[:-1])][:len(doc)]
-        # Repeats of an earlier row of the batch; a second row with the same place is that row again.
-        leader = np.maximum.accumulate(np.where(same, 0, np.arange(len(doc))))
-        repeat = same & ((doc != doc[leader]) | (start != start[leader]))
-        keep = repeat | ~same
-        spread = np.where(repeat, doc * 1_000_003 + start, anchor)  # settled rows need not meet the others
-        for at in range(0, len(doc), 200_000):
-            part = slice(at, at + 200_000)
-            chosen = keep[part]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(spread[part][chosen]), pa.array(around[part][chosen]), pa.array(doc[part][chosen]),
-                 pa.array(start[part][chosen].astype(np.int32)), pa.array(count[part][chosen].astype(np.int32)),
-                 pa.array(repeat[part][chosen])],
-                names=["anchor", "around", "doc_id", "start", "windows", "repeat"])
+        keys, repeat, kept = _settled(doc, start, anchor, around)
+        columns = [keys, around[kept], doc[kept], start[kept].astype(np.int32), count[kept].astype(np.int32), repeat]
+        for at in range(0, len(keys), 200_000):
+            yield pa.RecordBatch.from_arrays([pa.array(column[at:at + 200_000]) for column in columns],
+                                             names=["anchor", "around", "doc_id", "start", "windows", "repeat"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,9 +112,10 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(np.repeat(np.arange(high - low), sizes), count)
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             begin = np.repeat(start, count) + step
-            hashes = words.sequence_hashes(words.first[text] + begin, WINDOW)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids[low + text]),
-                                              pa.array(begin.astype(np.int32))], names=["hash", "doc_id", "start"])
+            hashes = words.sequence_hashes(words.first[text] + begin, WINDOW).view(np.int64)
+            keys, repeat, kept = _settled(ids[low + text], begin, hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[low + text][kept]), pa.array(begin[kept].astype(np.int32)),
+                                              pa.array(repeat)], names=["hash", "doc_id", "start", "repeat"])
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -123,10 +133,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     compare = (seeds.where("place = 'compare'").groupBy("doc_id")
                .agg(F.collect_set(F.struct("start", "windows")).alias("spans")))
     windows = (docs.join(compare, "doc_id").select("doc_id", "text", "spans")
-               .mapInArrow(_window_rows, "hash bigint, doc_id bigint, start int"))
-    earliest = windows.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("earliest"), F.count("*").alias("n"))
-    later = (windows.join(earliest.where("n > 1"), "hash")
-             .where("struct(doc_id, start) > earliest").select("doc_id", "start", F.lit(1).alias("windows")))
+               .mapInArrow(_window_rows, "hash bigint, doc_id bigint, start int, repeat boolean"))
+    same = Window.partitionBy("hash").orderBy("doc_id", "start")
+    later = (windows.withColumn("above", F.lag(F.struct("doc_id", "start")).over(same))
+             .where("repeat or above <> struct(doc_id, start)").select("doc_id", "start", F.lit(1).alias("windows")))
     return seeds.where("place = 'repeat'").select("doc_id", "start", "windows").union(later)
 
 
