@@ -125,19 +125,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     seeds = (rows.withColumn("above", F.lag(F.struct("around", "doc_id", "start", "repeat")).over(group))
              .withColumn("below", F.lead(F.struct("around", "repeat")).over(group))
              .where("repeat or above is not null or below is not null")
-             .withColumn("place", F.when(F.col("repeat"), F.lit("repeat"))
-                         .when(F.expr("above.around = around and not above.repeat "
-                                     "and struct(above.doc_id, above.start) <> struct(doc_id, start)"), F.lit("repeat"))
-                         .otherwise(F.lit("compare")))
-             .select("doc_id", "start", "windows", "place").checkpoint())
-    compare = (seeds.where("place = 'compare'").groupBy("doc_id")
+             .withColumn("settled", F.expr("""repeat or coalesce(above.around = around and not above.repeat
+                 and struct(above.doc_id, above.start) <> struct(doc_id, start), false)"""))
+             .select("doc_id", "start", "windows", "settled").checkpoint())
+    compare = (seeds.where("not settled").groupBy("doc_id")
                .agg(F.collect_set(F.struct("start", "windows")).alias("spans")))
     windows = (docs.join(compare, "doc_id").select("doc_id", "text", "spans")
                .mapInArrow(_window_rows, "hash bigint, doc_id bigint, start int, repeat boolean"))
     same = Window.partitionBy("hash").orderBy("doc_id", "start")
     later = (windows.withColumn("above", F.lag(F.struct("doc_id", "start")).over(same))
              .where("repeat or above <> struct(doc_id, start)").select("doc_id", "start", F.lit(1).alias("windows")))
-    return seeds.where("place = 'repeat'").select("doc_id", "start", "windows").union(later)
+    return seeds.where("settled").select("doc_id", "start", "windows").union(later)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +174,8 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    repeats = (repeated_windows(docs.where("doc_id is not null")).groupBy("doc_id")
-               .agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
-    return (docs.join(repeats, "doc_id", "left").select("doc_id", "text", "spans")
-            .mapInArrow(_cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"))
+    named = docs.where("doc_id is not null")  # the same shuffle of texts serves the comparison and the cut
+    repeats = repeated_windows(named).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    found = named.join(repeats, "doc_id", "left").select("doc_id", "text", "spans")
+    unnamed = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast(found.schema["spans"].dataType).alias("spans"))
+    return found.union(unnamed).mapInArrow(_cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
