@@ -26,10 +26,10 @@ KINDS = ("email", "ip", "card", "phone")
 # Documents whose pattern matches the weights are learned from, and their greatest length in characters.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_LENGTH = 20_000
-CERTAIN = 0.95
+CERTAIN = 0.9
 SWEEPS = 8
 # How much two tied tokens favour one label before anything is learned.
-TIE = 3.0
+TIE = 8.0
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
