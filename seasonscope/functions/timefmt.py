@@ -9,14 +9,14 @@ def utc_instant(text: Column) -> Column:
 
     Text with an offset keeps it (``2024-01-01T00:30:00+09:00`` is 15:30 UTC on
     the previous day); a date without a time is midnight UTC; text that is no
-    valid instant, such as month 00, gives NULL.
+    valid instant, such as month 00, a year alone or a time alone, gives NULL.
     """
     date_only = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
     no_offset = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?$")
     normalised = (F.when(date_only, F.concat(text, F.lit("T00:00:00+00:00")))
                   .when(no_offset, F.concat(text, F.lit("+00:00")))
                   .otherwise(text))
-    return F.try_to_timestamp(normalised)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}([T ]|$)"), F.try_to_timestamp(normalised))
 
 
 def year_start(year: int) -> Column:

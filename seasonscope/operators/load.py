@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seasonscope.config import BRIDGES, SEASONS, TAG_KINDS
 from seasonscope.operators import normalize as N
 from seasonscope.operators.runs import DELIVERY, season_ordinal
+from seasonscope.session import checkpoint_dir
 
 TITLE_KEEP = ["mal_id", "season_id", "url", "approved", "title", "title_english",
               "title_japanese", "aired_json", "rating", "season", "year", "broadcast_json",
@@ -106,12 +107,13 @@ def dense_ids(df: DataFrame, order: Sequence, base: int = 0, id_col: str = "id")
     The rows are range-partitioned and sorted, so partition i holds earlier rows
     than partition i+1. Per-partition counts (one small row per partition) give
     each partition's offset; inside a partition the position comes from
-    ``monotonically_increasing_id``. ``order`` must be a total order and the
-    input stable between evaluations (a written or checkpointed frame).
+    ``monotonically_increasing_id``. The sorted rows are checkpointed with their
+    partition and position, so the counts and the ids refer to the same copy.
     """
+    checkpoint_dir(df.sparkSession)
     ordered = (df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()
-                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)).checkpoint())
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
                            .alias("_off"))

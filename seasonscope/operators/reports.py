@@ -218,7 +218,7 @@ def studio_share(cat: Catalog) -> DataFrame:
     """Distinct stored titles per studio and their share of all stored titles."""
     total = cat["anime"].agg(F.count(F.lit(1)).alias("_total"))
     per = (cat["anime_studios"].where(F.col("studio_id").isNotNull())
-           .groupBy("studio_id").agg(F.first("name", ignorenulls=True).alias("name"),
+           .groupBy("studio_id").agg(F.min("name").alias("name"),
                                      F.count_distinct("anime_id").alias("title_count")))
     return (per.crossJoin(total)
             .select("studio_id", "name", "title_count",

@@ -17,7 +17,7 @@ from seasonscope.operators import normalize as N
 from seasonscope.operators import pages as P
 from seasonscope.operators.runs import DELIVERY
 from seasonscope.plans.build import Build
-from seasonscope.session import checkpoint_dir, workspace
+from seasonscope.session import workspace
 from seasonscope.sources import ledger as LG
 from seasonscope.sources import tables
 from seasonscope.sources.catalog import CatalogStore
@@ -51,9 +51,7 @@ def stored_pairs(stored: Dict[str, DataFrame]) -> DataFrame:
 
 
 def _with_ids(df: DataFrame, table: str, base: int, order: List[str]) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    stable = df.checkpoint(eager=True)
-    return L.dense_ids(stable, [F.col(c).asc_nulls_first() for c in order], base)
+    return L.dense_ids(df, [F.col(c).asc_nulls_first() for c in order], base)
 
 
 def rejected_deliveries(staged: DataFrame) -> DataFrame:
@@ -74,14 +72,15 @@ def rejected_deliveries(staged: DataFrame) -> DataFrame:
 
 
 def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFrame,
-                   usable: DataFrame, tag_dims: DataFrame, children: str, load_id: int,
+                   usable: DataFrame, tag_dims: DataFrame, children: str,
                    runs: Iterable[int], scratch: str, ledger_dir: str,
                    failures: Optional[DataFrame] = None) -> None:
-    """Store one load of validated records into ``store`` as load ``load_id``.
+    """Add one load of validated records to ``store``.
 
     Titles already stored are never replaced, bridge pairs only grow, and
     children follow ``children``. Quarantined deliveries and the given failure
-    rows go to the ledger. Rows of the load get ids above those stored.
+    rows go to the ledger once the load is committed. Rows of the load get ids
+    above those stored.
     """
     stored = store.tables()
     staged = stage(N.parse_records(validated), f"{scratch}/records")
@@ -110,16 +109,16 @@ def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFram
     ledger_rows = LG.quarantine_rows(rejected_deliveries(staged))
     if failures is not None:
         ledger_rows = failures.unionByName(ledger_rows)
+    store.write_load(rows, store.next_load_id(), runs)
     LG.append(spark, ledger_dir, ledger_rows)
-    store.write_load(rows, load_id, runs)
 
 
-def load_runs(build: Build, store: CatalogStore, ledger_dir: str, load_id: int,
+def load_runs(build: Build, store: CatalogStore, ledger_dir: str,
               runs: Iterable[int], scratch: str) -> None:
     """Load the deliveries of ``build`` into ``store``, logging page failures."""
     failures = LG.page_failure_rows(P.page_failures(build.file_flags, build.wanted))
     load_validated(build.spark, store, build.validated, build.usable, build.tag_dimensions,
-                   build.children, load_id, runs, scratch, ledger_dir, failures)
+                   build.children, runs, scratch, ledger_dir, failures)
 
 
 def _ordered_runs(runs: DataFrame) -> List[int]:
@@ -134,18 +133,20 @@ def _stage_files(build: Build, root: str) -> DataFrame:
 
 def crawl_load(spark: SparkSession, source_dir: str, catalog_dir: Optional[str] = None,
                children: str = "once", reject: str = "season") -> CatalogStore:
-    """Load every crawl and poll run in one batch; returns the store."""
+    """Load every crawl and poll run that is not stored yet in one batch; returns the store."""
     root = catalog_dir or workspace(spark, "catalog")
     store = CatalogStore(spark, root)
     build = Build(spark, source_dir, children=children, reject=reject)
-    run_ids = _ordered_runs(build.runs)
-    if not run_ids:
-        return store
-    if set(run_ids) <= store.committed_runs():
+    done = store.committed_runs()
+    pending = [run for run in _ordered_runs(build.runs) if run not in done]
+    if not pending:
         return store
-    files = _stage_files(build, root)
-    staged = Build(spark, source_dir, children=children, reject=reject, files=files)
-    load_runs(staged, store, f"{root}/_ledger", run_ids[0], run_ids, f"{root}/_staging/load")
+    runs = build.runs.where(F.col("batch_id").isin(pending)) if done else build.runs
+    part = Build(spark, source_dir, children=children, reject=reject, runs=runs)
+    load = f"{root}/_staging/load-{store.next_load_id()}"
+    files = stage(part.files_kept, f"{load}/files", ["batch_id"])
+    staged = Build(spark, source_dir, children=children, reject=reject, runs=runs, files=files)
+    load_runs(staged, store, f"{root}/_ledger", pending, load)
     return store
 
 
@@ -154,31 +155,37 @@ def incremental_load(spark: SparkSession, source_dir: str, catalog_dir: Optional
     """Apply runs in run order, a few per commit, skipping runs already committed.
 
     Each load anti-joins against what earlier loads stored, so loading run by
-    run ends in the same tables as one load of everything. A load that fails
-    is written to the ledger and the next runs still load.
+    run ends in the same tables as one load of everything. When a load fails, its
+    runs are loaded one by one, and only the run that fails again is written to
+    the ledger.
     """
     root = catalog_dir or workspace(spark, "catalog")
     store = CatalogStore(spark, root)
     build = Build(spark, source_dir, children=children)
-    pending = [r for r in _ordered_runs(build.runs) if r not in store.committed_runs()]
+    done = store.committed_runs()
+    pending = [r for r in _ordered_runs(build.runs) if r not in done]
     if not pending:
         return store
     files = _stage_files(build, root)
-    for start in range(0, len(pending), runs_per_load):
-        chunk = pending[start:start + runs_per_load]
-        runs = build.runs.where(F.col("batch_id").isin(chunk))
-        part = Build(spark, source_dir, children=children, runs=runs,
+
+    def apply(chunk: List[int]) -> None:
+        part = Build(spark, source_dir, children=children, runs=build.runs.where(F.col("batch_id").isin(chunk)),
                      files=files.where(F.col("batch_id").isin(chunk)))
         try:
-            load_runs(part, store, f"{root}/_ledger", chunk[0], chunk,
-                      f"{root}/_staging/load-{chunk[0]}")
+            load_runs(part, store, f"{root}/_ledger", chunk, f"{root}/_staging/load-{store.next_load_id()}")
         except Exception as err:
+            if len(chunk) > 1:
+                for run in chunk:
+                    apply([run])
+                return
             failure = spark.createDataFrame(
-                [(int(b), "DB_HANDLER", "", "", f"load failed: {type(err).__name__}: {err}"[:2000],
-                  "None") for b in chunk],
+                [(chunk[0], "DB_HANDLER", "", "", f"load failed: {type(err).__name__}: {err}", "None")],
                 "batch_id bigint, type string, path string, url string, error string, "
                 "aiohttp_error string").withColumn("logged_at", F.current_timestamp())
             LG.append(spark, f"{root}/_ledger", failure)
+
+    for start in range(0, len(pending), runs_per_load):
+        apply(pending[start:start + runs_per_load])
     return store
 
 
@@ -232,7 +239,7 @@ def tag_vocabulary_load(spark: SparkSession, source_dir: str,
     dims = L.tag_dimension_rows(tables.tag_lists(spark, source_dir))
     rows = {k: L.insert_if_absent(dims.where(F.col("kind") == k).drop("kind"), stored[k], ["mal_id"])
             for k in TAG_KINDS}
-    store.write_load(rows, 0, [])
+    store.write_load(rows, store.next_load_id(), [])
     out = None
     for kind in TAG_KINDS:
         part = store.read(kind).select(F.lit(kind).alias("kind"), "mal_id", "name", "url", "count")

@@ -1,13 +1,13 @@
 """The stored catalogue: fourteen Parquet tables partitioned by load batch.
 
-Each load writes its rows under ``<table>/load_id=<n>`` with dynamic
-partition overwrite, so a retried write of one load replaces exactly that
-load. After all fourteen tables are written, a marker file naming the runs of
+Each load writes its rows under ``<table>/load_id=<n>`` with an id that no
+earlier load has used, so it adds to what is stored and never replaces it. After all fourteen tables are written, a marker file naming the runs of
 the load is written last; readers only see loads with a marker, so a
 half-written load is invisible and a rerun of it is safe.
 """
 
 import json
+import uuid
 from typing import Dict, Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +39,24 @@ def list_names(spark: SparkSession, path: str) -> list:
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file (a marker or pointer) through the Hadoop file system."""
-    p, fs = _jvm_path(spark, path)
-    out = fs.create(p, True)
+    """Write or replace one small file (a marker or pointer) in a single step.
+
+    The text goes to a new file first, which is then renamed over the old one,
+    so readers see the old text or the new one and never a part.
+    """
+    jvm = spark.sparkContext._jvm
+    target, fs = _jvm_path(spark, path)
+    fresh = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(fresh, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
 
 
 def read_small_file(spark: SparkSession, path: str) -> Optional[str]:
@@ -77,17 +88,25 @@ class CatalogStore:
         return f"{self.root}/{table}"
 
     def committed(self) -> Dict[int, list]:
-        """load_id -> the run batch_ids it applied, for every committed load."""
+        """load_id -> the run batch_ids it applied, for every committed load; an empty marker commits nothing."""
         out = {}
         for name in list_names(self.spark, f"{self.root}/{MARKERS}"):
             if name.startswith("load_id="):
-                text = read_small_file(self.spark, f"{self.root}/{MARKERS}/{name}") or "[]"
-                out[int(name.split("=", 1)[1])] = json.loads(text)
+                text = read_small_file(self.spark, f"{self.root}/{MARKERS}/{name}")
+                if text:
+                    out[int(name.split("=", 1)[1])] = json.loads(text)
         return out
 
     def committed_runs(self) -> set:
         return {int(r) for runs in self.committed().values() for r in runs}
 
+    def next_load_id(self) -> int:
+        """An id above that of every load that has written rows or a marker."""
+        folders = [f"{self.root}/{MARKERS}", *map(self.table_path, CATALOG_TABLES)]
+        used = [int(name.split("=", 1)[1]) for folder in folders for name in list_names(self.spark, folder)
+                if name.startswith("load_id=")]
+        return max(used, default=0) + 1
+
     def read(self, table: str, committed_only: bool = True) -> DataFrame:
         """Rows of committed loads, or an empty typed frame when nothing is stored."""
         schema = table_schema(table)
@@ -107,7 +126,7 @@ class CatalogStore:
         return {t: self.read(t) for t in CATALOG_TABLES}
 
     def write_load(self, rows: Dict[str, DataFrame], load_id: int, runs: Iterable[int]) -> None:
-        """Replace load ``load_id`` of every given table, then commit it with its runs.
+        """Write load ``load_id`` of every given table, then commit it with its runs.
 
         Rows carry their own ``batch_id`` (the run that delivered them); a
         missing one is the load id.

@@ -84,7 +84,7 @@ class StreamingLoad:
                       f"{self.work}/_staging/files-{ready[0]}")
         part = Build(self.spark, self.source_dir, runs=self.runs.where(F.col("batch_id").isin(ready)),
                      files=files)
-        load_runs(part, self.store, f"{self.work}/ledger", ready[0], ready,
+        load_runs(part, self.store, f"{self.work}/ledger", ready,
                   f"{self.work}/_staging/load-{ready[0]}")
         if self.on_commit:
             self.on_commit(self)

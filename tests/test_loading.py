@@ -90,3 +90,53 @@ def test_load_options_reach_the_stored_tables(spark, small_source, tmp_path):
     assert append.read("anime_aired_schedule").count() == 6
     per_record = loading.crawl_load(spark, small_source, str(tmp_path / "record"), reject="record")
     assert sorted(r.mal_id for r in per_record.read("anime").collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def _source_with_runs(spark, source, target, keep):
+    """The source folder with only some of its runs."""
+    for name in os.listdir(source):
+        os.makedirs(target, exist_ok=True)
+        if name != "crawl_runs.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(target, name))
+    runs = spark.read.parquet(os.path.join(source, "crawl_runs.parquet"))
+    runs.where(F.col("batch_id").isin(keep)).write.parquet(os.path.join(target, "crawl_runs.parquet"))
+    return target
+
+
+def _contents(store):
+    """Rows of every table without load, run and row ids, which depend on how the load was split."""
+    return {name: sorted(map(str, df.drop("id", "load_id", "batch_id").collect())) if name != "seasons"
+            else sorted((r.id, r.year, r.season) for r in df.collect()) for name, df in store.tables().items()}
+
+
+def test_a_later_load_adds_to_what_is_stored(spark, small_source, tmp_path):
+    runs = [r.batch_id for r in spark.read.parquet(os.path.join(small_source, "crawl_runs.parquet"))
+            .where("run_kind <> 'replay'").orderBy("started_at", "batch_id").collect()]
+    early = _source_with_runs(spark, small_source, str(tmp_path / "early"), runs[:len(runs) // 2])
+    whole = loading.crawl_load(spark, small_source, str(tmp_path / "whole"))
+    grown = loading.crawl_load(spark, early, str(tmp_path / "grown"))
+    before = grown.read("anime").count()
+    loading.crawl_load(spark, small_source, str(tmp_path / "grown"))
+    assert 0 < before < grown.read("anime").count()
+    assert _contents(grown) == _contents(whole)
+
+
+def test_a_second_tag_fetch_keeps_stored_tags(spark, small_source, tmp_path):
+    root = str(tmp_path / "cat")
+    first = loading.tag_vocabulary_load(spark, small_source, root).count()
+    assert first and loading.tag_vocabulary_load(spark, small_source, root).count() == first
+
+
+def test_row_ids_are_dense_with_columns_beside_the_sort_key(spark):
+    from seasonscope.operators.load import dense_ids
+    rows = spark.range(0, 200_000, 1, 9).select((F.col("id") * 7919 % 200_003).alias("key"), F.repeat(F.lit("x"), 40).alias("more"))
+    found = dense_ids(rows, ["key"], base=10).agg(F.count("*"), F.count_distinct("id"), F.min("id"), F.max("id")).first()
+    assert tuple(found) == (200_000, 200_000, 11, 200_010)
+
+
+def test_an_empty_marker_commits_nothing(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "cat"))
+    store.commit(1, [5])
+    store.commit(1, [5, 6])  # replaced in one step
+    (tmp_path / "cat" / "_committed" / "load_id=2").write_text("")
+    assert store.committed() == {1: [5, 6]} and store.next_load_id() == 3
