@@ -211,8 +211,10 @@ class SkipChainField:
 
 def train(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> SkipChainField:
     """Learn the field from the pattern matches of at most ``documents`` texts, the first in hash order."""
-    sample = (docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_LENGTH))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(documents).collect())
+    usable = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_LENGTH))
+    # Ids are chosen first, so that no task sends texts that are not in the sample.
+    chosen = usable.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    sample = usable.join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "text").collect()
     return SkipChainField().fit([Tokens(row.text, pattern_spans(row.text)) for row in sample])
 
 
