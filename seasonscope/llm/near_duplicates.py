@@ -198,7 +198,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _confirmed(_pivot_pairs(members), texts).checkpoint()
     components = connected_components(links)
     more = _confirmed(_pairs_between(members, components, texts), texts)
-    components = connected_components(links.union(more))
+    # The components found so far are stars, so only links between them take further rounds.
+    components = connected_components(components.toDF("a", "b").union(more))
 
     placed = (nodes.join(components, "node", "left")
               .select(*sequence, F.coalesce("component", "node").alias("component_id")))
