@@ -94,23 +94,21 @@ class Build:
         """Deliveries requested by crawl and poll runs."""
         return U.deliveries(self.runs)
 
-    @cached_property
-    def requested_pages(self) -> DataFrame:
-        """Landed files of requested deliveries only, matched before any body is parsed."""
-        keys = self.wanted.select(*U.DELIVERY)
-        return self.pages.join(keys, U.DELIVERY, "left_semi")
-
     @cached_property
     def file_flags(self) -> DataFrame:
-        """Envelope flags of every requested landed file, without records."""
+        """Envelope flags of every landed file, without records."""
         if self._files is not None:
             return self._files.drop("records")
-        return SP.parse_files(self.requested_pages, with_records=False)
+        return SP.parse_files(self.pages, with_records=False)
 
     @cached_property
     def files_raw(self) -> DataFrame:
-        """Envelope flags and full variant records of every requested landed file."""
-        return SP.parse_files(self.requested_pages)
+        """Envelope flags and full variant records of every landed file.
+
+        Files are matched with requested deliveries after this, so that no
+        shuffle carries page bodies.
+        """
+        return SP.parse_files(self.pages)
 
     @cached_property
     def files_kept(self) -> DataFrame:
@@ -119,6 +117,11 @@ class Build:
             return self._files
         return self.files_raw.withColumn("records", R.keep_keys_in_array(F.col("records")))
 
+    @cached_property
+    def requested_files(self) -> DataFrame:
+        """The files of ``files_kept`` that belong to requested deliveries, for staging."""
+        return self.files_kept.join(self.wanted.select(*U.DELIVERY), U.DELIVERY)
+
     @cached_property
     def assembled_raw(self) -> DataFrame:
         return P.assemble_records(self.files_raw, self.wanted)

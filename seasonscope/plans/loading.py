@@ -128,7 +128,7 @@ def _ordered_runs(runs: DataFrame) -> List[int]:
 
 
 def _stage_files(build: Build, root: str) -> DataFrame:
-    return stage(build.files_kept, f"{root}/_staging/files", ["batch_id"])
+    return stage(build.requested_files, f"{root}/_staging/files", ["batch_id"])
 
 
 def crawl_load(spark: SparkSession, source_dir: str, catalog_dir: Optional[str] = None,
@@ -144,7 +144,7 @@ def crawl_load(spark: SparkSession, source_dir: str, catalog_dir: Optional[str]
     runs = build.runs.where(F.col("batch_id").isin(pending)) if done else build.runs
     part = Build(spark, source_dir, children=children, reject=reject, runs=runs)
     load = f"{root}/_staging/load-{store.next_load_id()}"
-    files = stage(part.files_kept, f"{load}/files", ["batch_id"])
+    files = stage(part.requested_files, f"{load}/files", ["batch_id"])
     staged = Build(spark, source_dir, children=children, reject=reject, runs=runs, files=files)
     load_runs(staged, store, f"{root}/_ledger", pending, load)
     return store
