@@ -27,12 +27,12 @@ class CountTree:
     def __init__(self, text: str, own: Codec):
         self._own = own
         pieces = fragments(text) or [""]
-        first = np.arange(0, len(pieces), LEAF_FRAGMENTS)
-        counts = np.add.reduceat([len(own[piece]) // 4 if piece else 0 for piece in pieces], first)
-        self.ends = np.cumsum(np.add.reduceat(list(map(len, pieces)), first))
-        self.size = 1 << int(len(first) - 1).bit_length()
+        leaves = [pieces[at:at + LEAF_FRAGMENTS] for at in range(0, len(pieces), LEAF_FRAGMENTS)]
+        self.ends = np.cumsum([sum(map(len, leaf)) for leaf in leaves])
+        self.size = 1 << (len(leaves) - 1).bit_length()
         self.sums = np.zeros(2 * self.size, dtype=np.int64)
-        self.sums[self.size:self.size + len(first)] = counts
+        if text:
+            self.sums[self.size:self.size + len(leaves)] = [sum(map(len, map(own.__getitem__, leaf))) // 4 for leaf in leaves]
         level = self.size
         while level > 1:
             self.sums[level // 2:level] = self.sums[level:2 * level].reshape(-1, 2).sum(axis=1)
