@@ -11,7 +11,9 @@ from typing import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonscope.config import SEASONS
 from seasonscope.functions.timefmt import in_utc_year, utc_year, utc_year_text
+from seasonscope.operators.runs import season_ordinal
 from seasonscope.operators.sizing import small
 
 Catalog = Mapping[str, DataFrame]
@@ -233,3 +235,19 @@ def score_drift(versions: DataFrame) -> DataFrame:
                  F.count_distinct("score").alias("distinct_scores"),
                  F.min("score").alias("min_score"), F.max("score").alias("max_score"))
             .where(F.col("versions") > 1))
+
+
+def season_turnover(listed: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Titles per season that are new, continue from the season before or return after a break.
+
+    ``listed`` has a row (year, season, mal_id) for each title in a season, repeats
+    allowed; ``seasons`` has the (year, season) to report, also those without titles.
+    """
+    number = F.col("year") * len(SEASONS) + season_ordinal(F.col("season"))
+    places = listed.where("mal_id is not null").distinct().withColumn("_number", number)
+    before = F.lag("_number").over(Window.partitionBy("mal_id").orderBy("_number"))
+    placed = places.withColumn("_gap", F.col("_number") - before)
+    counts = placed.groupBy("year", "season").agg(
+        F.count("*").alias("titles"), F.count_if(F.col("_gap").isNull()).alias("new_titles"),
+        F.count_if(F.col("_gap") == 1).alias("continuing_titles"), F.count_if(F.col("_gap") > 1).alias("returning_titles"))
+    return seasons.select("year", "season").distinct().join(counts, ["year", "season"], "left").na.fill(0, counts.columns[2:])

@@ -7,6 +7,7 @@ from seasonscope.config import BRIDGES, CATALOG_TABLES, TAG_KINDS
 from seasonscope.operators import load as L
 from seasonscope.operators import reports as Q
 from seasonscope.operators import text as T
+from seasonscope.operators.runs import DELIVERY
 from seasonscope.plans.build import Build
 from seasonscope.plans.sqltext import CATALOGUE_SQL
 from seasonscope.sources import tables
@@ -401,6 +402,14 @@ def poll_score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.score_drift(N.flatten_titles(Build(spark, source_dir).parsed))
 
 
+def season_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per requested season, how many titles are new, continue or return; rejected deliveries do not count."""
+    build = Build(spark, source_dir)
+    rejected = build.validated.where(~F.col("accepted")).select(*DELIVERY).distinct()
+    listed = build.parsed.select(F.col("req_year").alias("year"), F.col("req_season").alias("season"), "mal_id")
+    return Q.season_turnover(listed, build.usable.join(rejected, DELIVERY, "left_anti"))
+
+
 def stored_catalog(spark: SparkSession, catalog_dir: str):
     """The committed tables of a stored catalogue, as the mapping reports take.
 

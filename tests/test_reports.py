@@ -1,3 +1,4 @@
+from seasonscope.operators import reports as Q
 from seasonscope.plans import catalog
 
 
@@ -77,3 +78,14 @@ def test_mismatch_reports(spark, small_source):
 
 def test_orphans(spark, small_source):
     assert catalog.orphan_references(spark, small_source).count() == 0
+
+
+def test_season_turnover_tells_new_continuing_and_returning_titles(spark, small_source):
+    found = {tuple(r) for r in catalog.season_turnover(spark, small_source).collect()}
+    assert found == {(2023, "fall", 1, 1, 0, 0), (2024, "winter", 2, 2, 0, 0),
+                     (2024, "spring", 2, 2, 0, 0), (2024, "summer", 1, 0, 1, 0)}
+    listed = spark.createDataFrame([(2020, "fall", 1), (2020, "fall", 1), (2021, "winter", 1), (2021, "winter", 2),
+                                    (2021, "fall", 2), (2021, "fall", 3)], "year int, season string, mal_id long")
+    seasons = spark.createDataFrame([(2020, "fall"), (2021, "winter"), (2021, "fall"), (2022, "winter")], "year int, season string")
+    assert {tuple(r) for r in Q.season_turnover(listed, seasons).collect()} == {
+        (2020, "fall", 1, 1, 0, 0), (2021, "winter", 2, 1, 1, 0), (2021, "fall", 2, 1, 0, 1), (2022, "winter", 0, 0, 0, 0)}
