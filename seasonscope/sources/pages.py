@@ -19,7 +19,8 @@ def parse_files(pages: DataFrame, with_records: bool = True) -> DataFrame:
     """One row per landed file row, with its envelope flags (copies kept).
 
     The body is parsed once; the parsed value is a column of its own so that
-    the flags below read it instead of parsing the text again.
+    the flags below read it instead of parsing the text again. It is parsed as the
+    only element of an array, since the parser ignores text after a lone object.
     """
     keep = [c for c in ("page_id", "batch_id", "media_type", "year", "season", "page",
                         "fetched_at", "landed_at") if c in pages.columns]
@@ -27,13 +28,13 @@ def parse_files(pages: DataFrame, with_records: bool = True) -> DataFrame:
     parsed = pages.select(
         *keep,
         ((status != 200) | ~body.rlike(r"^\s*\{")).alias("_bad"),
-        F.when(status == 200, F.try_parse_json(body)).alias("_env"))
+        F.when(status == 200, F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))).alias("_env"))
     env = F.col("_env")
     staged = parsed.select(
         *keep,
-        (F.col("_bad") | env.isNull()).alias("failed"),
-        V.field(env, "pagination").alias("_pag"),
-        V.as_array(V.field(env, "data")).alias("_data"))
+        (F.col("_bad") | env.isNull() | F.variant_get(env, "$[1]", "variant").isNotNull()).alias("failed"),
+        F.variant_get(env, "$[0].pagination", "variant").alias("_pag"),
+        V.as_array(F.variant_get(env, "$[0].data", "variant")).alias("_data"))
     ok = ~F.col("failed")
     has_pag = ok & V.is_object(F.col("_pag"))
     cols = [
