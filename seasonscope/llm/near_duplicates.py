@@ -130,11 +130,11 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              names=["shingle", "node"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, texts: DataFrame, ends: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """The columns ``ends`` of the pairs (a, b) whose full shingle sets are similar enough."""
     return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a bigint, b bigint"))
+            .select(*ends, "text_a", "text_b").mapInArrow(_compare, "a bigint, b bigint"))
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
 
 
 def _pairs_between(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs that share a band key, lie in different components and may still be similar."""
+    """Pairs that share a band key, lie in different components and may still be similar, with those components."""
     placed = (members.join(components.withColumnRenamed("component", "found"), "node", "left")
               .withColumn("component", F.coalesce("found", "node")).drop("found", "size"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -169,7 +169,8 @@ def _pairs_between(members: DataFrame, components: DataFrame, texts: DataFrame)
         AND bit_count(x.sketch_a ^ y.sketch_a) + bit_count(x.sketch_b ^ y.sketch_b) <= {SKETCH_BITS}
         AND (100 + {SIMILARITY}) * least(x.shared, y.shared) >= {SIMILARITY} * (x.n_shingles + y.n_shingles)
         AND x.key = array_min(array_intersect(x.keys, y.keys))
-        """)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+        """)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                     F.col("x.component").alias("component_a"), F.col("y.component").alias("component_b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -197,12 +198,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     links = _confirmed(_pivot_pairs(members), texts).checkpoint()
     components = connected_components(links)
-    more = _confirmed(_pairs_between(members, components, texts), texts)
-    # The components found so far are stars, so only links between them take further rounds.
-    components = connected_components(components.toDF("a", "b").union(more))
+    between = _confirmed(_pairs_between(members, components, texts), texts, ("component_a", "component_b"))
+    merged = connected_components(between).toDF("component", "merged")
 
-    placed = (nodes.join(components, "node", "left")
-              .select(*sequence, F.coalesce("component", "node").alias("component_id")))
+    placed = (nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+              .join(merged, "component", "left")
+              .select(*sequence, F.coalesce("merged", "component").alias("component_id")))
     return (features.select("doc_id", "n_shingles", *sequence).join(placed, sequence, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.expr("doc_id <=> component_id")))

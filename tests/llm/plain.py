@@ -54,6 +54,16 @@ def near_duplicate_groups(docs):
     return {d: (len(sets[d]), root(d)) for d in sets}
 
 
+def components(links):
+    """node -> least node reachable, for nodes linked to another, by spreading the least until nothing changes."""
+    least = {node: node for a, b in links if a != b for node in (a, b)}
+    while any(least[a] != least[b] for a, b in links if a != b):
+        for a, b in links:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 def rule_measures(text):
     w, text = words(text), text or ""
     seen, dup = set(), 0

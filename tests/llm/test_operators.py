@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from seasonscope.llm import (bpe, exact_duplicates, near_duplicates, packing, personal_data, quality_model, quality_rules,
                              repeated_passages, sharding, token_counts)
+from seasonscope.llm.components import connected_components
 from tests.llm import plain
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -64,6 +65,12 @@ def test_near_duplicates(docs, texts):
     assert found == plain.near_duplicate_groups(texts.items())
 
 
+@pytest.mark.parametrize("links", [[], [(7, 7)], [(i, i + 1) for i in range(40)], [(50, i) for i in range(60)] + [(80, 59), (81, 82)]])
+def test_components_of_chains_and_stars(spark, links):
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(plain.components(links).items())
+
+
 def test_repeated_passages(docs, texts):
     kept = repeated_passages.without_repeated_passages(docs).withColumn("digest", F.sha2("kept_text", 256))
     assert by_id(kept, "n_words", "n_removed", "digest") == plain.without_repeats(texts.items())
