@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from seasonscope.llm import bpe, exact_duplicates, jobs, near_duplicates, packing, personal_data, quality_model
 from seasonscope.session import workspace
 
+# Documents that share this percentage of their word sequences are taken for copies.
+COPIES_FROM = 80
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
@@ -30,7 +33,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    groups = near_duplicates.near_duplicate_groups(docs, COPIES_FROM)
+    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
 
 

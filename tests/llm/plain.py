@@ -35,7 +35,7 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else ({tuple(w)} if w else set())
 
 
-def near_duplicate_groups(docs):
+def near_duplicate_groups(docs, similarity=85):
     """doc_id -> (set size, least reachable doc_id), by comparing all pairs."""
     sets = {d: shingles(t) for d, t in docs}
     parent = {d: d for d in sets}
@@ -48,7 +48,7 @@ def near_duplicate_groups(docs):
     for i, a in enumerate(ids):
         for b in ids[i + 1:]:
             common = len(sets[a] & sets[b])
-            if common and 100 * common >= 85 * len(sets[a] | sets[b]):
+            if common and 100 * common >= similarity * len(sets[a] | sets[b]):
                 x, y = sorted((root(a), root(b)))
                 parent[y] = x
     return {d: (len(sets[d]), root(d)) for d in sets}

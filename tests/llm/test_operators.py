@@ -60,9 +60,15 @@ def by_id(df, *columns):
     return {row.doc_id: tuple(row[c] for c in columns) for row in df.collect()}
 
 
-def test_near_duplicates(docs, texts):
-    found = by_id(near_duplicates.near_duplicate_groups(docs), "n_shingles", "component_id")
-    assert found == plain.near_duplicate_groups(texts.items())
+@pytest.mark.parametrize("similarity", [85, 80])
+def test_near_duplicates(docs, texts, similarity):
+    found = by_id(near_duplicates.near_duplicate_groups(docs, similarity), "n_shingles", "component_id")
+    assert found == plain.near_duplicate_groups(texts.items(), similarity)
+
+
+def test_bands_and_sketches_follow_the_similarity():
+    assert [near_duplicates.band_shape(s) for s in (85, 80)] == [(25, 5), (28, 4)]
+    assert [near_duplicates.sketch_limit(s) for s in (85, 80)] == [28, 33]
 
 
 @pytest.mark.parametrize("links", [[], [(7, 7)], [(i, i + 1) for i in range(40)], [(50, i) for i in range(60)] + [(80, 59), (81, 82)]])
