@@ -25,10 +25,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest doc_id."""
     kept = (exact_duplicates.exact_duplicates(docs).where("kept")
-            .select(F.col("doc_id").alias("kept_id"), F.col("text_crc32").alias("kept_crc32")))
-    marked = docs.withColumn("text_crc32_", F.crc32(F.coalesce("text", F.lit(""))))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_crc32_") == F.col("kept_crc32"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_crc32_"]).select(docs.columns)
+            .select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256")))
+    marked = exact_duplicates.with_digest(docs, "text_sha256_")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_sha256_") == F.col("kept_sha256"))
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_sha256_"]).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

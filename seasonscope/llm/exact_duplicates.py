@@ -103,6 +103,13 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "place", "text_sha256", "rows"])
 
 
+def with_digest(docs: DataFrame, name: str) -> DataFrame:
+    """Add the text_sha256 that ``exact_duplicates`` returns for each row's text as the column ``name``."""
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(text.translate(_TO_LOWER)).hexdigest() for text in _bytes(texts)], pa.string())
+    return docs.withColumn(name, F.arrow_udf(digests, "string")("text"))
+
+
 def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits: int = KEY_BITS) -> DataFrame:
     """Which document of each group of equal texts stays.
 

@@ -8,3 +8,17 @@ def test_copies_that_share_four_fifths_are_dropped(spark):
     edited = [*words[:50], "new", *words[51:97], "new", *words[98:]]  # 90 of 110 sequences are shared
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
     assert sorted(row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+def test_exact_copies_are_told_apart_by_their_whole_text(spark):
+    # "plumless" and "buckeroo" have the same CRC-32.
+    rows = [(None, "plumless"), (None, "buckeroo"), (None, "Buckeroo"), (None, None), (None, ""), (1, "É one"), (2, "É ONE"), (2, "é one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, "").collect()
+    assert sorted((row.doc_id or 0, (row.text or "").lower()) for row in kept) == [(0, ""), (0, "buckeroo"), (0, "plumless"), (2, "é one"), (2, "é one")]
+
+
+def test_a_text_that_is_not_valid_utf8_is_kept(spark):
+    # The broken bytes are made up for the test.
+    docs = spark.sql("select 1L as doc_id, cast(X'41FF62' as string) as text")
+    assert corpus_pipeline.drop_exact_duplicates(spark, docs, "").count() == 1
