@@ -96,6 +96,16 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """One bit of each minimum, as two 64-bit numbers a row.
+
+    The lowest bit of a minimum would be that of the shingle under every hash
+    function; mixed with the function's number, the bits of one shingle are independent.
+    """
+    numbered = signatures.astype(np.uint64) | np.arange(MINIMA, dtype=np.uint64) << np.uint64(32)
+    return np.packbits((mix(numbered) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+
+
 def _features(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Word sequence, set size, band keys and sketch of each document."""
     n_bands, n_rows = band_shape(similarity)
@@ -116,7 +126,7 @@ def _features(similarity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             signatures = np.array(signatures)
             rows = signatures[:, :n_bands * n_rows].reshape(-1, n_bands, n_rows).astype(np.uint64)
             keys = mix((rows * seeds).sum(axis=2, dtype=np.uint64) + np.arange(n_bands, dtype=np.uint64))
-            bits = np.packbits((signatures & 1).astype(bool), axis=1).view(np.int64)
+            bits = sketches(signatures)
             sizes = np.array(sizes)
             none = sizes == 0
             sequences = np.array([s for s, _ in whole], dtype=np.uint64).view(np.int64)

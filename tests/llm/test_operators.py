@@ -66,6 +66,16 @@ def test_near_duplicates(docs, texts, similarity):
     assert found == plain.near_duplicate_groups(texts.items(), similarity)
 
 
+def test_sketches_of_short_similar_texts_stay_close():
+    # Seven shingles, of which the other text lacks the only one with an even key.
+    keys = np.random.default_rng(1).integers(0, 1 << 32, (10_000, 7), dtype=np.uint64) | np.uint64(1)
+    keys[:, 0] -= np.uint64(1)
+    whole, part = (near_duplicates.sketches(np.array([near_duplicates.minima(k << np.uint64(32)) for k in some]))
+                   for some in (keys, keys[:, 1:]))
+    differing = np.bitwise_count((whole ^ part).view(np.uint64)).sum(axis=1)
+    assert differing.max() <= near_duplicates.sketch_limit(85)
+
+
 def test_bands_and_sketches_follow_the_similarity():
     assert [near_duplicates.band_shape(s) for s in (85, 80)] == [(25, 5), (28, 4)]
     assert [near_duplicates.sketch_limit(s) for s in (85, 80)] == [28, 33]
