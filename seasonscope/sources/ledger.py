@@ -1,7 +1,9 @@
 """The failure ledger: one schema for fetch, load, year and replay failures.
 
 Reading never fails on a missing or corrupt ledger: it gives an empty typed
-frame, because a repair job must still run when there is nothing to repair.
+frame, because a repair job must still run when there is nothing to repair. A
+ledger of which only some files are corrupt is an error: its other rows alone
+would leave failures unrepaired.
 Writing appends, and write errors propagate.
 """
 
@@ -15,15 +17,19 @@ LEDGER_COLUMNS = [f.name for f in schemas.FAILURE_LEDGER.fields]
 
 
 def scan_failure_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """All ledger rows with the fixed schema; missing or corrupt gives no rows."""
+    """All ledger rows with the fixed schema; missing or corrupt as a whole gives no rows.
+
+    Where some rows can be read and others not, reading the result fails.
+    """
     empty = spark.createDataFrame([], schemas.FAILURE_LEDGER)
     try:
         if not path_exists(spark, path):
             return empty
-        df = (spark.read.schema(schemas.FAILURE_LEDGER).option("ignoreCorruptFiles", "true")
-              .parquet(path))
-        df.limit(1).count()
-        return df
+        reader = spark.read.schema(schemas.FAILURE_LEDGER)
+        readable = reader.option("ignoreCorruptFiles", "true").parquet(path)
+        if readable.limit(1).count() == 0:
+            return empty
+        return reader.option("ignoreCorruptFiles", "false").parquet(path)
     except Exception as err:
         if "AnalysisException" in type(err).__name__ or "Parquet" in str(err) or "corrupt" in str(err).lower():
             return empty

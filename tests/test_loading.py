@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from seasonscope.plans import loading, maintenance
@@ -63,6 +64,18 @@ def test_compaction_switches_versions(spark, small_source, tmp_path):
     assert maintenance.read_compacted(spark, root).count() == 10
 
 
+def test_ledger_with_one_corrupt_file_is_reported(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+    for batch_id in (1, 2):
+        ledger.append(spark, path, spark.createDataFrame([(batch_id, "path")], "batch_id long, type string").coalesce(1))
+    assert ledger.scan_failure_ledger(spark, path).count() == 2
+    # Deliberately corrupted file, made up for the test.
+    damaged = spark.createDataFrame([("not parquet",)], "value string").coalesce(1)
+    damaged.write.mode("append").text(path)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        ledger.scan_failure_ledger(spark, path).collect()
+
+
 def test_ledger_scan_tolerates_missing_and_corrupt(spark, tmp_path):
     assert ledger.scan_failure_ledger(spark, str(tmp_path / "absent")).count() == 0
     bad = tmp_path / "bad"
