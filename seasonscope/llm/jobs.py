@@ -8,8 +8,8 @@ two runs can be compared without the texts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.llm import (bpe, exact_duplicates, near_duplicates, packing, personal_data, quality_model,
-                             quality_rules, repeated_passages, sharding, token_counts)
+from seasonscope.llm import (bpe, collocations, exact_duplicates, near_duplicates, packing, personal_data, quality_model,
+                             quality_rules, repeated_passages, sharding, source_divergence, token_counts)
 
 SHARDS = 8
 
@@ -99,3 +99,13 @@ def shuffle_into_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return (sharding.shuffle_into_shards(rows, SHARDS)
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
+
+
+def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the wording of each source lies from other sources and from its language."""
+    return source_divergence.source_divergence(documents(spark, source_dir))
+
+
+def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of two or three words that hold together best in each language."""
+    return collocations.collocations(documents(spark, source_dir))
