@@ -8,8 +8,8 @@ two runs can be compared without the texts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.llm import (bpe, collocations, exact_duplicates, near_duplicates, packing, personal_data, quality_model,
-                             quality_rules, repeated_passages, sharding, source_divergence, token_counts)
+from seasonscope.llm import (bpe, collocations, exact_duplicates, language_model, near_duplicates, packing, personal_data,
+                             quality_model, quality_rules, repeated_passages, sharding, source_divergence, token_counts)
 
 SHARDS = 8
 
@@ -109,3 +109,13 @@ def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
     """The phrases of two or three words that hold together best in each language."""
     return collocations.collocations(documents(spark, source_dir))
+
+
+def score_by_language_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of every document under a model learned from four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    docs = documents(spark, source_dir)
+    model = language_model.train(docs.where(~held_out))
+    return (language_model.score(docs, model)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    "base_score", "score"))
