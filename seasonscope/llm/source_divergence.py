@@ -4,78 +4,115 @@ Terms are runs of letters, with A-Z read as a-z. A language's vocabulary is the
 terms that enough of its documents hold; all else is noise for a comparison of
 sources. It is found without counting every term of the corpus at once:
 
-* One pass over the texts counts terms per task. A document's terms are sorted,
-  so each is known to open a new byte prefix or to share it with the term
+* One pass over the texts counts documents per term. A document's terms are
+  sorted, so each is known to open a new byte prefix or to share it with the term
   before; from that, distinct documents of any prefix are plain sums.
-* Prefixes are extended level by level, from two bytes to twice as many each
+* Prefixes are extended level by level, from four bytes to twice as many each
   time. One that too few documents hold is discarded with all terms below it.
   Terms that end within their prefix are complete and stay.
+* A second pass counts, by source, the terms that stayed.
 
 Each source then gives every term of the vocabulary a smoothed share, in
 billionths, and the audit reports how far shares lie apart.
 """
 
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonscope.llm import bitfilter
+from seasonscope.llm.wordhash import hashed_words, mix
 from seasonscope.session import workspace
 
 MIN_DOCUMENTS = 30
 TERMS_LISTED = 50
-FIRST_WIDTH = 2
+FIRST_WIDTH = 4
 # Different terms that a task counts before it hands them on.
-TERMS_HELD = 500_000
+TERMS_HELD = 800_000
+# Prefixes and terms are broadcast up to this many bytes, and joined by a shuffle beyond.
+BROADCAST_BYTES = 32 << 20
 # Shares compared at once, as terms times sources.
 CELLS_HELD = 2_000_000
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_COUNTS = "lang string, source string, term binary, level int, docs bigint, n bigint"
 
 
 def opening_levels(terms: list[bytes]) -> list[int]:
     """For each of a document's sorted terms, the first level at which no term before it has the same prefix."""
-    levels, before = [], None
-    for term in terms:
-        level, width = 0, FIRST_WIDTH
-        while before is not None and term[:width] == before[:width]:
+    levels = [0] * len(terms)
+    begins = [term[:FIRST_WIDTH] for term in terms]
+    for at in [at for at in range(1, len(terms)) if begins[at] == begins[at - 1]]:
+        level, width = 1, 2 * FIRST_WIDTH
+        while terms[at][:width] == terms[at - 1][:width]:
             level, width = level + 1, width * 2
-        levels.append(level)
-        before = term
+        levels[at] = level
     return levels
 
 
-def _rows(found: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
-    """Counts by term and level; a row without a term stands for the group itself."""
-    for (lang, source), (docs, n) in found.items():
-        terms, levels = zip(*docs) if docs else ((), ())
-        size = len(terms) + 1
-        columns = [pa.array([lang] * size), pa.array([source] * size), pa.array([None, *terms], pa.binary()),
-                   pa.array([0, *levels], pa.int32()), pa.array([0, *docs.values()], pa.int64()),
-                   pa.array([0, *(n[key] for key in docs)], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "level", "docs", "n"])
+def _documents_by_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each language, how many documents hold a term and open a prefix with it at a level."""
+    def rows():
+        for lang, docs in found.items():
+            if docs:
+                terms, levels = zip(*docs)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(docs)), pa.array(terms, pa.binary()), pa.array(levels, pa.int32()),
+                                                  pa.array(docs.values(), pa.int64())], names=["lang", "term", "level", "docs"])
+    found: dict[str, Counter] = {}
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(2)):
+            terms = sorted(set(text.as_py().translate(_LETTERS).split()))
+            found.setdefault(lang, Counter()).update(zip(terms, opening_levels(terms)))
+            if sum(map(len, found.values())) > TERMS_HELD:
+                yield from rows()
+                found = {}
+    yield from rows()
+
 
+def _term_keys(langs: list[str], terms: pa.Array) -> np.ndarray:
+    """A hash of each language and term."""
+    seeds = np.array([zlib.crc32(lang.encode()) for lang in langs], dtype=np.uint64)
+    hashes = [np.zeros(0, np.uint64), *(found.hashes for _, _, found in hashed_words(terms.cast(pa.large_binary()).view(pa.large_string())))]
+    return mix(np.concatenate(hashes) + seeds * np.uint64(0xD1342543DE82EF95))
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found, held = {}, 0
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            docs, n = found.setdefault((lang, source), (Counter(), Counter()))
-            counts = Counter(text.as_py().translate(_LETTERS).split())
-            terms = sorted(counts)
-            before = len(docs)
-            for key in zip(terms, opening_levels(terms)):
-                docs[key] += 1
-                n[key] += counts[key[0]]
-            held += len(docs) - before
-            if held > TERMS_HELD:
-                yield from _rows(found)
-                found, held = {}, 0
-    yield from _rows(found)
+        keys = _term_keys(batch.column(0).to_pylist(), batch.column(1)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.ones(len(keys), np.int32))], names=["key", "level"])
+
+
+def _uses(vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Occurrences by language, source and term, of terms that the filter lets through.
+
+    A row without a term stands for the language and source themselves.
+    """
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for (lang, source), counts in found.items():
+                terms, n = pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())
+                known = pa.array(vocabulary.value.has(_term_keys([lang] * len(terms), terms)))
+                terms, n = pa.concat_arrays([pa.array([None], pa.binary()), terms.filter(known)]), pa.concat_arrays([pa.array([0]), n.filter(known)])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), pa.array([source] * len(n)), terms, n],
+                                                 names=["lang", "source", "term", "n"])
+        found: dict[tuple[str, str], Counter] = {}
+        for batch in batches:
+            for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                found.setdefault((lang, source), Counter()).update(text.as_py().translate(_LETTERS).split())
+                if sum(map(len, found.values())) > TERMS_HELD:
+                    yield from rows()
+                    found = {}
+        yield from rows()
+    return uses
+
+
+def _small(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """The rows, marked for broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.count() * row_bytes <= BROADCAST_BYTES else rows
 
 
 def _vocabulary(counts: DataFrame, min_documents: int, folder: str) -> DataFrame:
@@ -84,9 +121,9 @@ def _vocabulary(counts: DataFrame, min_documents: int, folder: str) -> DataFrame
     prefix = lambda width: F.substring(ended, 1, width)
     level, width, alive, kept = 0, FIRST_WIDTH, None, None
     while True:
-        below = counts.where(F.col("term").isNotNull() & (F.col("level") <= level))
+        below = counts.where(F.col("level") <= level)
         if alive is not None:
-            below = below.withColumn("prefix", prefix(width // 2)).join(alive, ["lang", "prefix"], "left_semi")
+            below = below.withColumn("prefix", prefix(width // 2)).join(_small(alive, width // 2 + 40), ["lang", "prefix"], "left_semi")
         (below.groupBy("lang", prefix(width).alias("prefix")).agg(F.sum("docs").alias("docs"))
          .where(F.col("docs") >= min_documents)
          .withColumn("whole", F.substring("prefix", -1, 1) == F.lit(b"\0")).write.parquet(f"{folder}/{level}"))
@@ -145,16 +182,18 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, terms
     """
     spark, folder = docs.sparkSession, workspace(docs.sparkSession, "divergence")
     filled = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    (docs.select(*filled).withColumn("text", F.col("text").cast("binary"))
-     .mapInArrow(_count_terms, _COUNTS).write.parquet(f"{folder}/counts"))
-    counts = spark.read.parquet(f"{folder}/counts")
-    vocabulary = _vocabulary(counts, min_documents, f"{folder}/prefixes")
-
-    (counts.join(vocabulary, ["lang", "term"], "left_semi")
-     .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/used"))
-    used = spark.read.parquet(f"{folder}/used")
+    texts = docs.select(*filled).withColumn("text", F.col("text").cast("binary"))
+    texts.mapInArrow(_documents_by_term, "lang string, term binary, level int, docs bigint").write.parquet(f"{folder}/documents")
+    vocabulary = _vocabulary(spark.read.parquet(f"{folder}/documents"), min_documents, f"{folder}/prefixes")
+
+    keys = vocabulary.mapInArrow(_keys, "key bigint, level int")
+    known = spark.sparkContext.broadcast(bitfilter.build(keys, vocabulary.count()))
+    (texts.mapInArrow(_uses(known), "lang string, source string, term binary, n bigint")
+     .groupBy("lang", "source", "term").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/uses"))
+    uses = spark.read.parquet(f"{folder}/uses")
+    used = uses.join(vocabulary, ["lang", "term"], "left_semi")
     terms = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
-    groups = (counts.where("term is null").select("lang", "source").distinct()
+    groups = (uses.where("term is null").select("lang", "source")
               .join(used.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
               .join(terms, "lang", "left").na.fill(0, ["total", "terms"])
               .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1))
