@@ -1,10 +1,9 @@
 """Phrases whose words belong together, mined from the counts of all phrases.
 
 Phrases are counted by length. Each task keeps its counts in a trie of word ids
-with hash tables as leaves (``phrase_trie``). Subtrees that leave it, for lack of
-room or at the end, are written as sorted runs to the shared checkpoint folder,
-and the runs are merged per range of prefixes, so a word that starts a large
-share of all phrases is spread over many tasks.
+with hash tables as leaves (``phrase_trie``). Subtrees leave it whole, for lack of
+room or at the end, as runs sorted by path. The runs are merged per prefix of two
+words, so a word that starts a large share of all phrases is spread over many tasks.
 
 A phrase can only be frequent if all shorter ones inside it are. A Bloom filter
 of these, bounded in size, spares the trie most rare phrases; those that it lets
@@ -32,7 +31,8 @@ PART_FROM = 50
 # What a task counts at once, and how much its trie and vocabulary may hold.
 WORDS_AT_ONCE = 400_000
 TEXT_AT_ONCE = 1 << 20
-PHRASES_HELD = 1_500_000
+PHRASES_HELD = 600_000
+PREFIX_WORDS = 2
 WORDS_HELD = 1 << (WORD_BITS - 1)
 
 _END = b"."
@@ -107,16 +107,18 @@ class _Counter:
         return found
 
     def runs(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        """Take subtrees until each trie holds ``keep`` phrases, as runs sorted by phrase."""
+        """Take subtrees until each trie holds ``keep`` phrases, as sorted runs."""
         words = pa.array(list(self.words), pa.binary())
+        joined = lambda parts: pc.binary_join_element_wise(*parts, b" ").view(pa.string())
         for lang, trie in self.tries.items():
             if taken := [found for found in trie.take(keep) if len(found[0])]:
                 phrases, counts = map(np.concatenate, zip(*taken))
+                order = np.argsort(phrases)
+                phrases, counts = phrases[order], counts[order]
                 parts = [words.take(pa.array(phrases >> WORD_BITS * nth & (1 << WORD_BITS) - 1)) for nth in reversed(range(self.length))]
-                text = pc.binary_join_element_wise(*parts, b" ") if self.length > 1 else parts[0]
-                order = pc.sort_indices(text)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(text)), text.take(order).view(pa.string()), pa.array(counts).take(order)],
-                                                 names=["lang", "phrase", "n"])
+                rest = joined(parts[PREFIX_WORDS:]) if self.length > PREFIX_WORDS else pa.nulls(len(counts), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(counts)), joined(parts[:PREFIX_WORDS]), rest, pa.array(counts)],
+                                                 names=["lang", "prefix", "rest", "n"])
         if not keep:
             self.words, self.tries = _Vocabulary(), {}
 
@@ -188,11 +190,12 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     frequent = counts = None
     for length in range(1, max_words + 1):
-        runs, merged = f"{folder}/runs-{length}", f"{folder}/merged-{length}"
-        texts.mapInArrow(_count(length, frequent, phrases_held), "lang string, phrase string, n bigint").write.parquet(runs)
-        (spark.read.parquet(runs).repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-         .where(F.col("n") >= min_count).write.parquet(merged))
-        found = spark.read.parquet(merged)
+        merged = f"{folder}/{length}"
+        (texts.mapInArrow(_count(length, frequent, phrases_held), "lang string, prefix string, rest string, n bigint")
+         .repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
+         .where(F.col("n") >= (min_count if length > 1 else 1))
+         .select("lang", F.concat_ws(" ", "prefix", "rest").alias("phrase"), "n").write.parquet(merged))
+        found = spark.read.parquet(merged).where(F.col("n") >= min_count)
         if length < max_words:
             keys = found.select("lang", "phrase").mapInArrow(_phrase_keys, "key bigint, level int")
             frequent = spark.sparkContext.broadcast(bitfilter.build(keys, found.count()))
@@ -204,7 +207,7 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
         flatten(transform(sequence(2, size(words) - 1), size_ ->
             transform(sequence(1, size(words) - size_ + 1), at -> array_join(slice(words, at, size_), ' '))))""")).alias("phrase"))
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
-    total = spark.read.parquet(f"{folder}/runs-1").groupBy("lang").agg(F.sum("n").alias("n"))
+    total = spark.read.parquet(f"{folder}/1").groupBy("lang").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.join(longer, ["lang", "phrase"], "left")
             .where(f"longer is null or 100 * longer < {PART_FROM} * a")
