@@ -29,9 +29,9 @@ PHRASES_LISTED = 2000
 # A phrase is part of a longer one that has at least this percentage of its count.
 PART_FROM = 50
 # What a task counts at once, and how much its trie and vocabulary may hold.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 200_000
 TEXT_AT_ONCE = 1 << 20
-PHRASES_HELD = 600_000
+PHRASES_HELD = 500_000
 PREFIX_WORDS = 2
 WORDS_HELD = 1 << (WORD_BITS - 1)
 

@@ -1,20 +1,21 @@
-"""Phrase counts of one task in a trie of word ids with hash tables as leaves.
+"""Phrase counts of one task in a trie over word ids with hash tables as leaves.
 
 Phrases start in one hash table. A table that holds too many of them bursts: a
-node takes its place, which branches on the next word and has a table for the
-rest of the phrase under each. So frequent beginnings are stored once and most
-of the counting happens in hash tables. When the trie outgrows its budget, its
-largest subtrees leave it whole.
+node takes its place, which branches on the next bits of the word ids and has a
+table under each branch. So the trie grows deep only below frequent beginnings,
+and counting itself happens in hash tables. When the trie outgrows its budget,
+its largest subtrees leave it whole.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 
 WORD_BITS = 21
 MAX_WORDS = 3
-BURST = 50_000
+BRANCH_BITS = 7
+BURST = 30_000
 
 
 def _size(node) -> int:
@@ -25,47 +26,47 @@ class PhraseTrie:
     """Counts of phrases of ``length`` words; a phrase is its word ids packed into one integer."""
 
     def __init__(self, length: int, burst: int = BURST):
-        self.length, self.burst = length, burst
+        self.top, self.burst = WORD_BITS * length - BRANCH_BITS, burst
         self.root: Counter | dict = Counter()
         self.size = 0
 
     def add(self, phrases: np.ndarray) -> None:
-        self.root = self._add(self.root, np.sort(phrases), self.length)
+        self.root = self._add(self.root, np.sort(phrases), self.top)
 
-    def _add(self, node, phrases: np.ndarray, left: int):
-        """Count sorted phrases of which ``left`` words remain; the node, or what takes its place."""
+    def _add(self, node, phrases: np.ndarray, shift: int):
+        """Count sorted phrases below a node that branches at ``shift``; the node, or what takes its place."""
         if isinstance(node, Counter):
             before = len(node)
             node.update(phrases.tolist())
             self.size += len(node) - before
-            if left == 1 or len(node) <= self.burst:
+            if shift < 0 or len(node) <= self.burst:
                 return node
-            table, node, shift = node, {}, WORD_BITS * (left - 1)
+            table, node = node, defaultdict(Counter)
             for phrase, count in table.items():
-                node.setdefault(phrase >> shift, Counter())[phrase & (1 << shift) - 1] = count
+                node[phrase >> shift][phrase] = count
             return node
-        shift = WORD_BITS * (left - 1)
-        words = phrases >> shift
-        first = np.flatnonzero(np.r_[True, words[1:] != words[:-1]]) if len(words) else []
-        for word, rest in zip(words[first].tolist(), np.split(phrases & (1 << shift) - 1, first[1:])):
-            node[word] = self._add(node.get(word) or Counter(), rest, left - 1)
+        branches = phrases >> shift
+        first = np.flatnonzero(np.diff(branches, prepend=-1))
+        for branch, low, high in zip(branches[first].tolist(), first.tolist(), [*first[1:].tolist(), len(phrases)]):
+            node[branch] = self._add(node[branch], phrases[low:high], shift - BRANCH_BITS)
         return node
 
     def take(self, keep: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Remove subtrees, largest first, until ``keep`` phrases are left; phrases and counts of all removed."""
+        taken: list[Counter | dict] = []
         if isinstance(self.root, Counter):
-            taken, self.root = [(self.root, 0, self.length)], Counter()
+            taken, self.root = [self.root], Counter()
         else:
-            taken, left, shift = [], self.size, WORD_BITS * (self.length - 1)
-            for size, word in sorted(((_size(node), word) for word, node in self.root.items()), reverse=True):
+            left = self.size
+            for size, branch in sorted(((_size(node), branch) for branch, node in self.root.items()), reverse=True):
                 if left <= keep:
                     break
-                taken.append((self.root.pop(word), word << shift, self.length - 1))
+                taken.append(self.root.pop(branch))
                 left -= size
         while taken:
-            node, path, length = taken.pop()
+            node = taken.pop()
             if isinstance(node, Counter):
                 self.size -= len(node)
-                yield (np.fromiter(node.keys(), np.int64, len(node)) + path, np.fromiter(node.values(), np.int64, len(node)))
+                yield np.fromiter(node.keys(), np.int64, len(node)), np.fromiter(node.values(), np.int64, len(node))
             else:
-                taken += [(child, path + (word << WORD_BITS * (length - 1)), length - 1) for word, child in node.items()]
+                taken += node.values()
