@@ -33,7 +33,7 @@ MIN_DOCUMENTS = 30
 TERMS_LISTED = 50
 FIRST_WIDTH = 4
 # Different terms that a task counts before it hands them on.
-TERMS_HELD = 800_000
+TERMS_HELD = 400_000
 # Prefixes and terms are broadcast up to this many bytes, and joined by a shuffle beyond.
 BROADCAST_BYTES = 32 << 20
 # Shares compared at once, as terms times sources.
