@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from seasonscope.session import checkpoint_dir
 
@@ -103,11 +104,9 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "place", "text_sha256", "rows"])
 
 
-def with_digest(docs: DataFrame, name: str) -> DataFrame:
-    """Add the text_sha256 that ``exact_duplicates`` returns for each row's text as the column ``name``."""
-    def digests(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(text.translate(_TO_LOWER)).hexdigest() for text in _bytes(texts)], pa.string())
-    return docs.withColumn(name, F.arrow_udf(digests, "string")("text"))
+def _directory(docs: DataFrame, bucket_rows: int, key_bits: int) -> list[int]:
+    counts = docs.select("text").mapInArrow(_prefixes(key_bits), "prefix int").groupBy("prefix").count().collect()
+    return directory({row.prefix: row["count"] for row in counts}, bucket_rows)
 
 
 def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits: int = KEY_BITS) -> DataFrame:
@@ -121,8 +120,7 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits:
     any doc_id; its keep_id is then null. Only doc_id and text are read.
     """
     checkpoint_dir(docs.sparkSession)
-    counts = docs.select("text").mapInArrow(_prefixes(key_bits), "prefix int").groupBy("prefix").count().collect()
-    buckets = directory({row.prefix: row["count"] for row in counts}, bucket_rows)
+    buckets = _directory(docs, bucket_rows, key_bits)
     index = (docs.select("doc_id", "text")
              .mapInArrow(_merged(buckets, key_bits),
                          f"bucket int, key bigint, text binary, text_sha256 string, {ROWS}")
@@ -135,3 +133,53 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits:
             .select(F.explode("rows").alias("row"), "keep_id", "group_size", "text_sha256")
             .select("row.doc_id", "keep_id", "group_size", F.expr("row.doc_id <=> keep_id").alias("kept"), "text_sha256",
                     "row.text_crc32"))
+
+
+def _best(batch: pa.RecordBatch) -> tuple[list[int], list[bytes]]:
+    """The rows of a batch with the largest doc_id of their text, and those texts."""
+    texts = [text.translate(_TO_LOWER) for text in _bytes(pc.struct_field(batch.column("doc"), "text"))]
+    ids = pc.struct_field(batch.column("doc"), "doc_id").to_pylist()
+    best: dict[bytes, int] = {}
+    for at, text in enumerate(texts):
+        other = best.setdefault(text, at)
+        if ids[at] is not None and (ids[other] is None or ids[at] > ids[other]):
+            best[text] = at
+    return list(best.values()), list(best)
+
+
+def without_exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits: int = KEY_BITS) -> DataFrame:
+    """The documents without exact duplicates, with all their columns.
+
+    Of each group of equal texts exactly one row stays, one with the largest
+    doc_id; a row with a null doc_id stays only in a group without any. Null texts
+    count as empty. The index holds whole documents here, so its owner tasks
+    return those that stay and nothing is joined.
+    """
+    buckets = _directory(docs, bucket_rows, key_bits)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, texts = _best(batch)
+            keys = [_key(hashlib.sha256(text).digest(), key_bits) for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([buckets[k >> (64 - MAX_DEPTH)] for k in keys], pa.int32()), pa.array([k - (1 << 63) for k in keys], pa.int64()),
+                 batch.column("doc").take(pa.array(rows, pa.int64()))], names=["bucket", "key", "doc"])
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key = None  # rows of the last key wait, as the next batch may go on with it
+        for batch in batches:
+            if open_key is not None:
+                batch = pa.concat_batches([open_key, batch])
+            if len(batch):
+                batch = batch.take(pa.array(_best(batch)[0], pa.int64()))
+                last = pc.equal(batch.column("key"), pc.max(batch.column("key")))
+                open_key = batch.filter(last)
+                yield pa.RecordBatch.from_arrays([batch.filter(pc.invert(last)).column("doc")], names=["doc"])
+        if open_key is not None:
+            yield pa.RecordBatch.from_arrays([open_key.column("doc")], names=["doc"])
+
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"))
+    whole = rows.schema["doc"]
+    placed = StructType().add("bucket", IntegerType()).add("key", LongType()).add(whole)
+    return (rows.mapInArrow(place, placed).repartition(max(buckets) + 1, "bucket").sortWithinPartitions("key")
+            .select("key", "doc").mapInArrow(settle, StructType([whole])).select("doc.*"))

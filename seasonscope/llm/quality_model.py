@@ -11,12 +11,12 @@ The network has a few thousand weights and is fitted on a bounded sample of
 labelled documents; scoring runs over all documents in parallel.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonscope.llm.wordhash import hashed_words
@@ -53,8 +53,8 @@ def passages(texts: pa.Array) -> Iterator[np.ndarray]:
         text = np.repeat(np.arange(high - low), sizes)
         passage = (ends - counts)[text] + (np.arange(len(text)) - words.offsets[:-1][text]) // PASSAGE_BYTES
         kinds = _KINDS[words.data]
-        pairs = np.bincount(passage[1:] * N_KINDS ** 2 + kinds[:-1] * N_KINDS + kinds[1:],
-                            minlength=total * N_KINDS ** 2).reshape(total, -1).astype(np.float32)
+        pairs = (passage[1:] * N_KINDS ** 2 + kinds[:-1] * N_KINDS + kinds[1:])[text[1:] == text[:-1]]
+        pairs = np.bincount(pairs, minlength=total * N_KINDS ** 2).reshape(total, -1).astype(np.float32)
         pairs /= np.maximum(1, pairs.sum(axis=1, keepdims=True))
         found = np.zeros((total, FEATURES), dtype=np.float32)
         found[:, :N_KINDS ** 2] = np.sqrt(pairs)
@@ -163,35 +163,34 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
                positive_share=counts.get(1, 0) / total if total else None)
 
 
-def _scorer(model: AttentionModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[float] = []
-            bags: list[np.ndarray] = []
-            for bag in passages(batch.column(batch.schema.get_field_index("text"))):
-                bags.append(bag)
-                if len(bags) == 500:
-                    found += _scored(model, bags)
-                    bags = []
-            found += _scored(model, bags)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
-                                             names=[*batch.schema.names, "quality_score"])
-    return score
-
-
 def _scored(model: AttentionModel, bags: list[np.ndarray]) -> list[float]:
     if not bags:
         return []
     sizes = np.array([len(bag) for bag in bags])
-    return model.scores(np.concatenate(bags), np.cumsum(sizes) - sizes).tolist()
+    return np.round(model.scores(np.concatenate(bags), np.cumsum(sizes) - sizes), 9).tolist()
+
+
+def scores(model: AttentionModel, text: str = "text") -> Column:
+    """The quality of the text in a column, from 0 to 1; higher is better.
+
+    A null text counts as empty and is scored as such. A score depends on its
+    own text alone, not on the rows around it.
+    """
+    def score(texts: pa.Array) -> pa.Array:
+        found: list[float] = []
+        bags: list[np.ndarray] = []
+        for bag in passages(texts):
+            bags.append(bag)
+            if len(bags) == 500:
+                found += _scored(model, bags)
+                bags = []
+        return pa.array(found + _scored(model, bags), pa.float64())
+    return F.arrow_udf(score, "double")(text)
 
 
 def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """Add ``quality_score`` to every document, from 0 to 1; higher is better.
+    """Add ``quality_score`` to every document (see ``scores``).
 
-    Rows and other columns stay; a column named quality_score is replaced. Null
-    texts count as empty and are scored as such. Only the text decides the score.
+    Rows and other columns stay; a column named quality_score is replaced.
     """
-    docs = docs.drop("quality_score")
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_scorer(model), f"{columns}, quality_score double")
+    return docs.withColumn("quality_score", scores(model))

@@ -22,3 +22,11 @@ def test_a_text_that_is_not_valid_utf8_is_kept(spark):
     # The broken bytes are made up for the test.
     docs = spark.sql("select 1L as doc_id, cast(X'41FF62' as string) as text")
     assert corpus_pipeline.drop_exact_duplicates(spark, docs, "").count() == 1
+
+
+def test_other_columns_of_any_name_stay_with_their_document(spark):
+    rows = [(1, "Same text", "a", 1.0), (3, "same text", "b", 2.0), (2, "same TEXT", "c", 3.0), (4, "other", "d", 4.0), (4, "other", "d", 4.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id string, quality_score double").repartition(4)
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[1], rows[3]]
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -192,6 +193,13 @@ def test_quality_model_learns_from_document_labels(spark):
     assert sum((row.quality_score > 0.5) == bool(row.label) for row in held_out) >= 0.95 * len(held_out)
 
 
+def test_quality_depends_on_the_text_alone(spark, docs):
+    bags = list(quality_model.passages(pa.array(["some words", "B!", "", "x" * 2500])))
+    model = quality_model.fit(bags, np.array([1, 0, 0, 1]), steps=5)
+    scores = lambda table: {(row.doc_id, row.text): row.quality_score for row in quality_model.score(table, model).collect()}
+    assert scores(docs) == scores(docs.coalesce(1).orderBy(F.desc("text"))) == scores(docs.repartition(7, "text"))
+
+
 def test_empty_tables_and_null_ids(spark, empty):
     odd = spark.createDataFrame([(None, "same text here"), (None, None), (1, "same text here"), (1, "same text here")], "doc_id long, text string")
     field, model = personal_data.SkipChainField().fit([]), quality_model.fit([], np.array([]))
