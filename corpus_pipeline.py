@@ -18,24 +18,19 @@ COPIES_FROM = 80
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones among them."""
-    scored = quality_model.score(docs, jobs.quality_scorer(spark, source_dir, docs))
-    return scored.where(F.col("quality_score") >= quality_model.KEEP_FROM).select(docs.columns)
+    return docs.where(quality_model.scores(jobs.quality_scorer(spark, source_dir, docs)) >= quality_model.KEEP_FROM)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of equal texts, the one with the largest doc_id."""
-    kept = (exact_duplicates.exact_duplicates(docs).where("kept")
-            .select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256")))
-    marked = exact_duplicates.with_digest(docs, "text_sha256_")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_sha256_") == F.col("kept_sha256"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_sha256_"]).select(docs.columns)
+    return exact_duplicates.without_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id."""
     groups = near_duplicates.near_duplicate_groups(docs, COPIES_FROM)
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = groups.where("kept").select("doc_id").alias("kept")
+    return docs.alias("docs").join(kept, F.col("docs.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
