@@ -73,13 +73,12 @@ def rejected_deliveries(staged: DataFrame) -> DataFrame:
 
 def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFrame,
                    usable: DataFrame, tag_dims: DataFrame, children: str,
-                   runs: Iterable[int], scratch: str, ledger_dir: str,
-                   failures: Optional[DataFrame] = None) -> None:
+                   runs: Iterable[int], scratch: str, failures: Optional[DataFrame] = None) -> None:
     """Add one load of validated records to ``store``.
 
     Titles already stored are never replaced, bridge pairs only grow, and
     children follow ``children``. Quarantined deliveries and the given failure
-    rows go to the ledger once the load is committed. Rows of the load get ids
+    rows go to the ledger and are committed with the load. Rows of the load get ids
     above those stored.
     """
     stored = store.tables()
@@ -109,16 +108,14 @@ def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFram
     ledger_rows = LG.quarantine_rows(rejected_deliveries(staged))
     if failures is not None:
         ledger_rows = failures.unionByName(ledger_rows)
-    store.write_load(rows, store.next_load_id(), runs)
-    LG.append(spark, ledger_dir, ledger_rows)
+    store.write_load(rows, store.next_load_id(), runs, ledger_rows)
 
 
-def load_runs(build: Build, store: CatalogStore, ledger_dir: str,
-              runs: Iterable[int], scratch: str) -> None:
+def load_runs(build: Build, store: CatalogStore, runs: Iterable[int], scratch: str) -> None:
     """Load the deliveries of ``build`` into ``store``, logging page failures."""
     failures = LG.page_failure_rows(P.page_failures(build.file_flags, build.wanted))
     load_validated(build.spark, store, build.validated, build.usable, build.tag_dimensions,
-                   build.children, runs, scratch, ledger_dir, failures)
+                   build.children, runs, scratch, failures)
 
 
 def _ordered_runs(runs: DataFrame) -> List[int]:
@@ -137,16 +134,15 @@ def crawl_load(spark: SparkSession, source_dir: str, catalog_dir: Optional[str]
     root = catalog_dir or workspace(spark, "catalog")
     store = CatalogStore(spark, root)
     build = Build(spark, source_dir, children=children, reject=reject)
-    done = store.committed_runs()
-    pending = [run for run in _ordered_runs(build.runs) if run not in done]
-    if not pending:
+    pending = store.pending(build.runs)
+    if pending.isEmpty():
         return store
-    runs = build.runs.where(F.col("batch_id").isin(pending)) if done else build.runs
-    part = Build(spark, source_dir, children=children, reject=reject, runs=runs)
     load = f"{root}/_staging/load-{store.next_load_id()}"
+    runs = stage(pending, f"{load}/runs")
+    part = Build(spark, source_dir, children=children, reject=reject, runs=runs)
     files = stage(part.requested_files, f"{load}/files", ["batch_id"])
     staged = Build(spark, source_dir, children=children, reject=reject, runs=runs, files=files)
-    load_runs(staged, store, f"{root}/_ledger", pending, load)
+    load_runs(staged, store, _ordered_runs(runs), load)
     return store
 
 
@@ -162,8 +158,7 @@ def incremental_load(spark: SparkSession, source_dir: str, catalog_dir: Optional
     root = catalog_dir or workspace(spark, "catalog")
     store = CatalogStore(spark, root)
     build = Build(spark, source_dir, children=children)
-    done = store.committed_runs()
-    pending = [r for r in _ordered_runs(build.runs) if r not in done]
+    pending = _ordered_runs(store.pending(build.runs))
     if not pending:
         return store
     files = _stage_files(build, root)
@@ -172,7 +167,7 @@ def incremental_load(spark: SparkSession, source_dir: str, catalog_dir: Optional
         part = Build(spark, source_dir, children=children, runs=build.runs.where(F.col("batch_id").isin(chunk)),
                      files=files.where(F.col("batch_id").isin(chunk)))
         try:
-            load_runs(part, store, f"{root}/_ledger", chunk, f"{root}/_staging/load-{store.next_load_id()}")
+            load_runs(part, store, chunk, f"{root}/_staging/load-{store.next_load_id()}")
         except Exception as err:
             if len(chunk) > 1:
                 for run in chunk:
@@ -182,7 +177,7 @@ def incremental_load(spark: SparkSession, source_dir: str, catalog_dir: Optional
                 [(chunk[0], "DB_HANDLER", "", "", f"load failed: {type(err).__name__}: {err}", "None")],
                 "batch_id bigint, type string, path string, url string, error string, "
                 "aiohttp_error string").withColumn("logged_at", F.current_timestamp())
-            LG.append(spark, f"{root}/_ledger", failure)
+            store.write_load({}, store.next_load_id(), [], LG.conform(failure))
 
     for start in range(0, len(pending), runs_per_load):
         apply(pending[start:start + runs_per_load])

@@ -1,9 +1,11 @@
-"""The stored catalogue: fourteen Parquet tables partitioned by load batch.
+"""The stored catalogue: fourteen Parquet tables and a failure ledger, partitioned by load.
 
 Each load writes its rows under ``<table>/load_id=<n>`` with an id that no
-earlier load has used, so it adds to what is stored and never replaces it. After all fourteen tables are written, a marker file naming the runs of
-the load is written last; readers only see loads with a marker, so a
-half-written load is invisible and a rerun of it is safe.
+earlier load has used, so it adds to what is stored and never replaces it. Its
+failures go to the ledger under the same id. A marker with one line for each run
+of the load is written last, in one step; readers only see loads with a marker.
+So a load that stops half-way leaves neither rows nor failures behind, and its
+repetition gives both once.
 """
 
 import json
@@ -18,6 +20,8 @@ from seasonscope.config import CATALOG_TABLES
 from seasonscope.sources import schemas
 
 MARKERS = "_committed"
+LEDGER = "_ledger"
+COMMITS = "load_id bigint, batch_id bigint"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -71,10 +75,12 @@ def read_small_file(spark: SparkSession, path: str) -> Optional[str]:
         stream.close()
 
 
+def _with_load(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("load_id", T.LongType())])
+
+
 def table_schema(table: str) -> T.StructType:
-    base = schemas.CATALOG[table]
-    return T.StructType(list(base.fields) + [T.StructField("batch_id", T.LongType()),
-                                             T.StructField("load_id", T.LongType())])
+    return _with_load(T.StructType([*schemas.CATALOG[table].fields, T.StructField("batch_id", T.LongType())]))
 
 
 class CatalogStore:
@@ -87,66 +93,72 @@ class CatalogStore:
     def table_path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def commits(self) -> DataFrame:
+        """The markers as a table: load_id and batch_id of every run applied, null for a load without runs."""
+        path = f"{self.root}/{MARKERS}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], COMMITS)
+        return self.spark.read.schema(COMMITS).json(path)
+
     def committed(self) -> Dict[int, list]:
         """load_id -> the run batch_ids it applied, for every committed load; an empty marker commits nothing."""
-        out = {}
-        for name in list_names(self.spark, f"{self.root}/{MARKERS}"):
-            if name.startswith("load_id="):
-                text = read_small_file(self.spark, f"{self.root}/{MARKERS}/{name}")
-                if text:
-                    out[int(name.split("=", 1)[1])] = json.loads(text)
-        return out
+        loads = self.commits().groupBy("load_id").agg(F.sort_array(F.collect_list("batch_id")).alias("runs"))
+        return {row.load_id: row.runs for row in loads.collect()}
 
-    def committed_runs(self) -> set:
-        return {int(r) for runs in self.committed().values() for r in runs}
+    def pending(self, runs: DataFrame) -> DataFrame:
+        """The runs that no committed load has applied."""
+        return runs.join(self.commits().select("batch_id"), "batch_id", "left_anti")
 
     def next_load_id(self) -> int:
         """An id above that of every load that has written rows or a marker."""
-        folders = [f"{self.root}/{MARKERS}", *map(self.table_path, CATALOG_TABLES)]
+        folders = [f"{self.root}/{MARKERS}", *map(self.table_path, [*CATALOG_TABLES, LEDGER])]
         used = [int(name.split("=", 1)[1]) for folder in folders for name in list_names(self.spark, folder)
                 if name.startswith("load_id=")]
         return max(used, default=0) + 1
 
     def read(self, table: str, committed_only: bool = True) -> DataFrame:
         """Rows of committed loads, or an empty typed frame when nothing is stored."""
-        schema = table_schema(table)
-        path = self.table_path(table)
-        empty = self.spark.createDataFrame([], schema)
-        if not path_exists(self.spark, path):
-            return empty
-        df = self.spark.read.schema(schema).parquet(path)
-        if committed_only:
-            loads = sorted(self.committed())
-            if not loads:
-                return empty
-            df = df.where(F.col("load_id").isin(loads))
-        return df
+        return self._rows(table, table_schema(table), committed_only)
+
+    def ledger(self) -> DataFrame:
+        """Failures that committed loads have logged."""
+        return self._rows(LEDGER, _with_load(schemas.FAILURE_LEDGER))
+
+    def _rows(self, table: str, schema: T.StructType, committed_only: bool = True) -> DataFrame:
+        if not path_exists(self.spark, self.table_path(table)):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.table_path(table))
+        return df.join(self.commits().select("load_id"), "load_id", "left_semi").select(df.columns) if committed_only else df
 
     def tables(self) -> Dict[str, DataFrame]:
         return {t: self.read(t) for t in CATALOG_TABLES}
 
-    def write_load(self, rows: Dict[str, DataFrame], load_id: int, runs: Iterable[int]) -> None:
-        """Write load ``load_id`` of every given table, then commit it with its runs.
+    def write_load(self, rows: Dict[str, DataFrame], load_id: int, runs: Iterable[int],
+                   failures: Optional[DataFrame] = None) -> None:
+        """Write load ``load_id`` of every given table and its failures, then commit it with its runs.
 
         Rows carry their own ``batch_id`` (the run that delivered them); a
         missing one is the load id.
         """
         for table in CATALOG_TABLES:
-            if table not in rows:
-                continue
-            schema = table_schema(table)
-            df = rows[table]
-            if "batch_id" not in df.columns:
-                df = df.withColumn("batch_id", F.lit(load_id).cast("long"))
-            df = df.withColumn("load_id", F.lit(load_id).cast("long"))
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("load_id").parquet(self.table_path(table)))
+            if table in rows:
+                df = rows[table]
+                if "batch_id" not in df.columns:
+                    df = df.withColumn("batch_id", F.lit(load_id).cast("long"))
+                self._write(table, df, table_schema(table), load_id)
+        if failures is not None:
+            self._write(LEDGER, failures, _with_load(schemas.FAILURE_LEDGER), load_id)
         self.commit(load_id, runs)
 
+    def _write(self, table: str, df: DataFrame, schema: T.StructType, load_id: int) -> None:
+        df = df.withColumn("load_id", F.lit(load_id).cast("long"))
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_id").parquet(self.table_path(table)))
+
     def commit(self, load_id: int, runs: Iterable[int]) -> None:
-        write_small_file(self.spark, f"{self.root}/{MARKERS}/load_id={int(load_id)}",
-                         json.dumps(sorted(int(r) for r in runs)))
+        lines = [json.dumps({"load_id": int(load_id), "batch_id": run}) for run in sorted(map(int, runs)) or [None]]
+        write_small_file(self.spark, f"{self.root}/{MARKERS}/load_id={int(load_id)}", "\n".join(lines) + "\n")
 
     def max_id(self, table: str) -> int:
         if "id" not in schemas.CATALOG[table].fieldNames():

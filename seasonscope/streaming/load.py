@@ -54,7 +54,7 @@ class StreamingLoad:
         """Runs to load now: the longest run-ordered prefix of complete runs not yet loaded."""
         order = [r.batch_id for r in self.runs.select("batch_id", "started_at")
                  .orderBy(F.col("started_at").asc_nulls_last(), "batch_id").collect()]
-        done = self.store.committed_runs()
+        done = {run for runs in self.store.committed().values() for run in runs}
         pending = [r for r in order if r not in done]
         if final or not pending:
             return pending
@@ -84,8 +84,7 @@ class StreamingLoad:
                       f"{self.work}/_staging/files-{ready[0]}")
         part = Build(self.spark, self.source_dir, runs=self.runs.where(F.col("batch_id").isin(ready)),
                      files=files)
-        load_runs(part, self.store, f"{self.work}/ledger", ready,
-                  f"{self.work}/_staging/load-{ready[0]}")
+        load_runs(part, self.store, ready, f"{self.work}/_staging/load-{ready[0]}")
         if self.on_commit:
             self.on_commit(self)
 

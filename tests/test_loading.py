@@ -38,6 +38,36 @@ def test_uncommitted_load_is_invisible(spark, small_source, tmp_path):
     assert store.read("seasons").count() == 1
 
 
+def test_a_stop_before_the_marker_neither_loses_nor_repeats_failures(spark, small_source, tmp_path, monkeypatch):
+    store = CatalogStore(spark, str(tmp_path / "cat"))
+    with monkeypatch.context() as patch:
+        patch.setattr(CatalogStore, "commit", lambda *_: 1 / 0)  # stops after all tables and the ledger are written
+        with pytest.raises(ZeroDivisionError):
+            loading.crawl_load(spark, small_source, store.root)
+    assert store.ledger().count() == 0 and store.read("anime").count() == 0
+    for _ in range(2):
+        loading.crawl_load(spark, small_source, store.root)
+        assert sorted(row.type for row in store.ledger().collect()) == ["DB_HANDLER", "paginate", "path"]
+    assert store.read("anime").count() == 5
+
+
+def test_each_run_has_its_marker_and_a_failing_one_is_logged(spark, small_source, tmp_path, monkeypatch):
+    whole, load = loading.crawl_load(spark, small_source, str(tmp_path / "whole")), loading.load_runs
+
+    def fails_on_run_4(build, store, runs, scratch):
+        if 4 in runs:
+            raise ValueError("made up for the test")
+        load(build, store, runs, scratch)
+
+    monkeypatch.setattr(loading, "load_runs", fails_on_run_4)
+    store = loading.incremental_load(spark, small_source, str(tmp_path / "cat"))
+    assert sorted(row.batch_id for row in store.commits().where("batch_id is not null").collect()) == [1, 2, 5]
+    assert store.ledger().where("batch_id = 4 and type = 'DB_HANDLER' and error like 'load failed%'").count() == 1
+    monkeypatch.setattr(loading, "load_runs", load)
+    loading.incremental_load(spark, small_source, store.root)
+    assert _contents(store) == _contents(whole)
+
+
 def test_incremental_equals_one_shot(spark, small_source, tmp_path):
     one = loading.crawl_catalog_load(spark, small_source, str(tmp_path / "one"))
     inc = loading.incremental_catalog_load(spark, small_source, str(tmp_path / "inc"),
