@@ -68,6 +68,34 @@ def bridge_pairs(parsed: DataFrame, stored: Optional[DataFrame] = None) -> DataF
     return insert_if_absent(pairs, stored, ["kind", "anime_id", "tag_id"])
 
 
+def first_pairs(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs of ``bridge_pairs`` that are not stored yet, each with the run that delivered it first."""
+    tags = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col("tags")[kind].alias("ids")) for kind in TAG_KINDS]))
+    return (parsed.select("started_at", "batch_id", F.col("mal_id").alias("anime_id"), tags.alias("tag"))
+            .select("started_at", "batch_id", "anime_id", "tag.kind", F.explode("tag.ids").alias("tag_id"))
+            .groupBy("kind", "anime_id", "tag_id").agg(F.min(F.struct("started_at", "batch_id")).alias("first"))
+            .join(stored, ["kind", "anime_id", "tag_id"], "left_anti")
+            .select("kind", "anime_id", "tag_id", F.col("first.batch_id").alias("batch_id")))
+
+
+def growth_rows(staged: DataFrame, usable: DataFrame, winners: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What each run of a load adds: deliveries by outcome, titles it shows and adds, pairs it adds."""
+    names = ["accepted", "rejected", "titles_seen", "titles_added", "pairs_added"]
+    refused = staged.where(~F.col("accepted")).select(*DELIVERY[:2], F.col("req_year").alias("year"), F.col("req_season").alias("season"),
+                                                      "accepted").distinct()
+    outcome = usable.select(*DELIVERY).join(refused, DELIVERY, "left")
+    counted = {
+        "accepted": outcome.where("accepted is null"), "rejected": outcome.where("not accepted"),
+        "titles_seen": staged.where("accepted").select("batch_id", "mal_id").distinct(),
+        "titles_added": winners, "pairs_added": pairs,
+    }
+    parts = None
+    for name, rows in counted.items():
+        part = rows.select("batch_id", *[F.lit(int(name == other)).alias(other) for other in names])
+        parts = part if parts is None else parts.union(part)
+    return parts.groupBy("batch_id").agg(*[F.sum(name).alias(name) for name in names])
+
+
 def bridge_table(pairs: DataFrame, kind: str) -> DataFrame:
     table, id_col = BRIDGES[kind]
     return pairs.where(F.col("kind") == kind).select("anime_id", F.col("tag_id").alias(id_col))

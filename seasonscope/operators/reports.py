@@ -6,12 +6,15 @@ bridge and title tables are joined by shuffle or by whatever AQE picks at
 run time. Year filters are half-open UTC ranges that Parquet can push down.
 """
 
+from functools import reduce
 from typing import Mapping
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonscope.config import SEASONS
+from seasonscope.operators import text as W
 from seasonscope.functions.timefmt import in_utc_year, utc_year, utc_year_text
 from seasonscope.operators.runs import season_ordinal
 from seasonscope.operators.sizing import small
@@ -251,3 +254,64 @@ def season_turnover(listed: DataFrame, seasons: DataFrame) -> DataFrame:
         F.count("*").alias("titles"), F.count_if(F.col("_gap").isNull()).alias("new_titles"),
         F.count_if(F.col("_gap") == 1).alias("continuing_titles"), F.count_if(F.col("_gap") > 1).alias("returning_titles"))
     return seasons.select("year", "season").distinct().join(counts, ["year", "season"], "left").na.fill(0, counts.columns[2:])
+
+
+def all_reports(cat: Catalog, stop_words: DataFrame, year: int = 2024, theme: str = "Isekai") -> DataFrame:
+    """Every ranking and trend in one table: report, rank, label, total and aired_from.
+
+    The reports are planned together, so Spark reads what they share once. Each is
+    numbered in its own order; it has at most a row for each tag, season or year.
+    """
+    def listed(name: str, rows: DataFrame, label, total, order, aired_from=F.lit(None)) -> DataFrame:
+        rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+        return rows.select(F.lit(name).alias("report"), rank.alias("rank"), label.cast("string").alias("label"),
+                           total.cast("long").alias("total"), aired_from.cast("string").alias("aired_from"))
+
+    c, nothing = F.col, F.lit(None)
+    words = W.top_title_words(W.title_tokens(W.effective_title(cat["anime"]), stop_words))
+    by_total = lambda name, key: [F.desc("total"), name, key]
+    parts = [
+        listed("top_genres", top_genres(cat), c("name"), c("count"), [F.desc("count"), "name", "genre_id"]),
+        listed("genres_in_year", genres_in_year(cat, year), c("genre_name"), c("total"), by_total("genre_name", "genre_id")),
+        listed("themes_in_year", themes_in_year(cat, year), c("theme_name"), c("total"), by_total("theme_name", "theme_id")),
+        listed("theme_count_in_year", theme_count_in_year(cat, theme, year), c("theme_name"), c("total"),
+               by_total("theme_name", "theme_id")),
+        listed("titles_in_year", titles_in_year(cat, year), nothing, c("total"), ["total"]),
+        listed("theme_trend_by_year", theme_trend_by_year(cat, theme), c("year"), c("title_count"), [c("year").asc_nulls_first()]),
+        listed("theme_trend_by_season", theme_trend_by_season(cat, theme), F.concat_ws(" ", "year", "season"), c("title_count"),
+               ["year", "season"]),
+        listed("genres_with_theme", genres_with_theme(cat, theme), c("genre_name"), c("title_count"),
+               [F.desc("title_count"), "genre_name"]),
+        listed("earliest_with_theme", earliest_with_theme(cat, theme), c("title"), nothing, ["rank"], c("aired_from")),
+        listed("top_title_words", words, c("word"), c("count"), ["rank"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+WEEKDAYS = ("Mondays", "Tuesdays", "Wednesdays", "Thursdays", "Fridays", "Saturdays", "Sundays")
+
+
+def broadcast_schedule(cat: Catalog) -> DataFrame:
+    """When each title first goes on air, and its weekly slot in UTC.
+
+    The stored day, time and zone say what clocks in that zone show. The first
+    broadcast is on the first such weekday on or after the UTC date of
+    aired_from. Titles without a known day, time, zone or date give no row.
+    """
+    zones = sorted(available_timezones())
+    slots = (cat["anime_broadcast"].where(F.col("day").isin(*WEEKDAYS) & F.col("timezone").isin(zones)
+                                          & F.col("time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"))
+             .join(cat["anime_aired_schedule"].where("aired_from is not null").select("anime_id", "aired_from"), "anime_id"))
+    numbered = F.array(*map(F.lit, WEEKDAYS))
+    weekday = lambda days: F.pmod(days + 3, F.lit(7))  # 1970-01-01 was a Thursday
+    days = lambda instant: F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("long")
+    aired = days(F.col("aired_from"))
+    first_day = aired + F.pmod(F.array_position(numbered, F.col("day")) - 1 - weekday(aired), F.lit(7))
+    minutes = F.substring("time", 1, 2).cast("long") * 60 + F.substring("time", 4, 2).cast("long")
+    shown = F.timestamp_seconds(first_day * 86_400 + minutes * 60)
+    slots = slots.select("anime_id", F.to_utc_timestamp(shown, F.col("timezone")).alias("first_broadcast"))
+    minute = F.pmod(F.floor(F.unix_seconds("first_broadcast") / 60), F.lit(1440))
+    return (cat["anime"].select("mal_id", "season_id").join(slots.withColumnRenamed("anime_id", "mal_id"), "mal_id")
+            .select("mal_id", "season_id", "first_broadcast",
+                    F.get(numbered, weekday(days(F.col("first_broadcast"))).cast("int")).alias("utc_day"),
+                    F.format_string("%02d:%02d", F.floor(minute / 60).cast("int"), (minute % 60).cast("int")).alias("utc_time")))

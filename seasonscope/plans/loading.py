@@ -92,10 +92,10 @@ def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFram
     for kind in TAG_KINDS:
         new = tag_dims.where(F.col("kind") == kind).drop("kind")
         rows[kind] = L.insert_if_absent(new, stored[kind], ["mal_id"])
-    pairs = L.bridge_pairs(parsed, stored_pairs(stored))
+    pairs = stage(L.first_pairs(parsed, stored_pairs(stored)), f"{scratch}/pairs")
     for kind in TAG_KINDS:
-        table = BRIDGES[kind][0]
-        new = L.bridge_table(pairs, kind)
+        table, id_col = BRIDGES[kind]
+        new = pairs.where(F.col("kind") == kind).select("anime_id", F.col("tag_id").alias(id_col), "batch_id")
         rows[table] = _with_ids(new, table, store.max_id(table), ID_ORDER[table])
     source = winners if children == "once" else parsed
     for table in CHILDREN:
@@ -108,7 +108,8 @@ def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFram
     ledger_rows = LG.quarantine_rows(rejected_deliveries(staged))
     if failures is not None:
         ledger_rows = failures.unionByName(ledger_rows)
-    store.write_load(rows, store.next_load_id(), runs, ledger_rows)
+    growth = L.growth_rows(staged, usable, winners, pairs) if runs else None
+    store.write_load(rows, store.next_load_id(), runs, ledger_rows, growth)
 
 
 def load_runs(build: Build, store: CatalogStore, runs: Iterable[int], scratch: str) -> None:
@@ -129,8 +130,11 @@ def _stage_files(build: Build, root: str) -> DataFrame:
 
 
 def crawl_load(spark: SparkSession, source_dir: str, catalog_dir: Optional[str] = None,
-               children: str = "once", reject: str = "season") -> CatalogStore:
-    """Load every crawl and poll run that is not stored yet in one batch; returns the store."""
+               children: str = "once", reject: str = "season", pages: Optional[DataFrame] = None) -> CatalogStore:
+    """Load every crawl and poll run that is not stored yet in one batch; returns the store.
+
+    ``pages`` may replace the landed pages, for example by a compacted copy.
+    """
     root = catalog_dir or workspace(spark, "catalog")
     store = CatalogStore(spark, root)
     build = Build(spark, source_dir, children=children, reject=reject)
@@ -139,7 +143,7 @@ def crawl_load(spark: SparkSession, source_dir: str, catalog_dir: Optional[str]
         return store
     load = f"{root}/_staging/load-{store.next_load_id()}"
     runs = stage(pending, f"{load}/runs")
-    part = Build(spark, source_dir, children=children, reject=reject, runs=runs)
+    part = Build(spark, source_dir, children=children, reject=reject, runs=runs, pages=pages)
     files = stage(part.requested_files, f"{load}/files", ["batch_id"])
     staged = Build(spark, source_dir, children=children, reject=reject, runs=runs, files=files)
     load_runs(staged, store, _ordered_runs(runs), load)

@@ -21,6 +21,9 @@ from seasonscope.sources import schemas
 
 MARKERS = "_committed"
 LEDGER = "_ledger"
+GROWTH = "_growth"
+GROWTH_ROWS = T.StructType([T.StructField(name, T.LongType()) for name in (
+    "batch_id", "accepted", "rejected", "titles_seen", "titles_added", "pairs_added")])
 COMMITS = "load_id bigint, batch_id bigint"
 
 
@@ -111,7 +114,7 @@ class CatalogStore:
 
     def next_load_id(self) -> int:
         """An id above that of every load that has written rows or a marker."""
-        folders = [f"{self.root}/{MARKERS}", *map(self.table_path, [*CATALOG_TABLES, LEDGER])]
+        folders = [f"{self.root}/{MARKERS}", *map(self.table_path, [*CATALOG_TABLES, LEDGER, GROWTH])]
         used = [int(name.split("=", 1)[1]) for folder in folders for name in list_names(self.spark, folder)
                 if name.startswith("load_id=")]
         return max(used, default=0) + 1
@@ -124,6 +127,10 @@ class CatalogStore:
         """Failures that committed loads have logged."""
         return self._rows(LEDGER, _with_load(schemas.FAILURE_LEDGER))
 
+    def growth(self) -> DataFrame:
+        """What each run added when it was loaded."""
+        return self._rows(GROWTH, _with_load(GROWTH_ROWS))
+
     def _rows(self, table: str, schema: T.StructType, committed_only: bool = True) -> DataFrame:
         if not path_exists(self.spark, self.table_path(table)):
             return self.spark.createDataFrame([], schema)
@@ -134,8 +141,8 @@ class CatalogStore:
         return {t: self.read(t) for t in CATALOG_TABLES}
 
     def write_load(self, rows: Dict[str, DataFrame], load_id: int, runs: Iterable[int],
-                   failures: Optional[DataFrame] = None) -> None:
-        """Write load ``load_id`` of every given table and its failures, then commit it with its runs.
+                   failures: Optional[DataFrame] = None, growth: Optional[DataFrame] = None) -> None:
+        """Write load ``load_id`` of every given table, its failures and its growth, then commit it with its runs.
 
         Rows carry their own ``batch_id`` (the run that delivered them); a
         missing one is the load id.
@@ -148,6 +155,8 @@ class CatalogStore:
                 self._write(table, df, table_schema(table), load_id)
         if failures is not None:
             self._write(LEDGER, failures, _with_load(schemas.FAILURE_LEDGER), load_id)
+        if growth is not None:
+            self._write(GROWTH, growth, _with_load(GROWTH_ROWS), load_id)
         self.commit(load_id, runs)
 
     def _write(self, table: str, df: DataFrame, schema: T.StructType, load_id: int) -> None:
