@@ -22,7 +22,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
-    return (keys >> np.uint64(40)) * np.uint64(blocks) >> np.uint64(24)
+    return (mix(keys) >> np.uint64(40)) * np.uint64(blocks) >> np.uint64(24)
 
 
 def _places(keys: np.ndarray, level) -> np.ndarray:
@@ -31,7 +31,7 @@ def _places(keys: np.ndarray, level) -> np.ndarray:
 
 
 class BitFilter:
-    """Levels of evenly spread 64-bit keys; each row of ``bits`` is one block."""
+    """Levels of 64-bit keys; each row of ``bits`` is one block."""
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits.reshape(-1, BLOCK_BITS // 8)
