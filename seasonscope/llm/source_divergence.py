@@ -7,7 +7,7 @@ sources. It is found without counting every term of the corpus at once:
 * One pass over the texts counts documents per term. A document's terms are
   sorted, so each is known to open a new byte prefix or to share it with the term
   before; from that, distinct documents of any prefix are plain sums.
-* Prefixes are extended level by level, from four bytes to twice as many each
+* Prefixes are extended level by level, from six bytes to twice as many each
   time. One that too few documents hold is discarded with all terms below it.
   Terms that end within their prefix are complete and stay.
 * A second pass counts, by source, the terms that stayed.
@@ -31,9 +31,9 @@ from seasonscope.session import workspace
 
 MIN_DOCUMENTS = 30
 TERMS_LISTED = 50
-FIRST_WIDTH = 4
+FIRST_WIDTH = 6
 # Different terms that a task counts before it hands them on.
-TERMS_HELD = 400_000
+TERMS_HELD = 250_000
 # Prefixes and terms are broadcast up to this many bytes, and joined by a shuffle beyond.
 BROADCAST_BYTES = 32 << 20
 # Shares compared at once, as terms times sources.

@@ -45,7 +45,7 @@ def test_equals_a_plain_count(spark):
 
 
 def test_levels_count_each_prefix_once_per_document():
-    assert opening_levels([b"a", b"ab", b"abcd", b"abcde", b"abcdefgh", b"abcdefghi", b"b"]) == [0, 0, 0, 1, 1, 2, 0]
+    assert opening_levels([b"a", b"ab", b"abcdef", b"abcdefg", b"abcdefghijkl", b"abcdefghijklm", b"b"]) == [0, 0, 0, 1, 1, 2, 0]
     assert opening_levels([]) == []
 
 
