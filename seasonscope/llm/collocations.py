@@ -211,5 +211,5 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.join(longer, ["lang", "phrase"], "left")
             .where(f"longer is null or 100 * longer < {PART_FROM} * a")
-            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= listed)
-            .join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= listed)
+            .join(total, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
