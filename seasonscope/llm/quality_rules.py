@@ -48,7 +48,7 @@ def measured(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     split = texts.select(
         "doc_id", "text",
-        F.expr(f"split(regexp_replace(text, '^{_SPACE}+|{_SPACE}+$', ''), '{_SPACE}+')").alias("words"),
+        F.expr(f"split(regexp_replace(text, '^{_SPACE}+|{_SPACE}+\\\\z', ''), '{_SPACE}+')").alias("words"),
         F.expr(f"filter(split(text, '\\n'), l -> l rlike '{_WORD}')").alias("lines"))
     counted = split.select(
         "doc_id",

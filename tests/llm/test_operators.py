@@ -193,6 +193,12 @@ def test_quality_model_learns_from_document_labels(spark):
     assert sum((row.quality_score > 0.5) == bool(row.label) for row in held_out) >= 0.95 * len(held_out)
 
 
+def test_a_rare_line_end_after_a_space_is_a_word(spark):
+    rows = [(1, "abc \u2028"), (2, "abc \x85"), (3, " abc \n"), (4, "abc \u2028 ")]
+    found = by_id(quality_rules.measured(spark.createDataFrame(rows, "doc_id long, text string")), "n_words", "word_chars")
+    assert found == {1: (2, 4), 2: (2, 4), 3: (1, 3), 4: (2, 4)}
+
+
 def test_quality_depends_on_the_text_alone(spark, docs):
     bags = list(quality_model.passages(pa.array(["some words", "B!", "", "x" * 2500])))
     model = quality_model.fit(bags, np.array([1, 0, 0, 1]), steps=5)
