@@ -58,16 +58,12 @@ def measured(docs: DataFrame) -> DataFrame:
         F.expr("length(text) - length(regexp_replace(text, '[A-Z]+', ''))").cast("long").alias("n_capitals"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("64 - length(bin(size(words)))").alias("hash_bits"),
-        # A window's hash, with its place in the bits that the text's length needs.
         F.expr("""if(size(words) < 3, array(), transform(sequence(0, size(words) - 3), i ->
-                  shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), length(bin(size(words)))) + i))""").alias("windows"))
+                  struct(xxhash64(words[i], words[i + 1], words[i + 2]) as hash, i as at)))""").alias("windows"))
     # Equal windows are neighbours once sorted.
     ordered = counted.withColumn("windows", F.sort_array("windows"))
     found = ordered.withColumn("repeated", F.expr("""sort_array(transform(filter(windows, (w, i) ->
-        (i > 0 and shiftrightunsigned(windows[i - 1] ^ w, 64 - hash_bits) = 0)
-        or (i < size(windows) - 1 and shiftrightunsigned(windows[i + 1] ^ w, 64 - hash_bits) = 0)),
-        w -> w & (shiftleft(1L, 64 - hash_bits) - 1)))""")).drop("windows", "hash_bits")
+        get(windows, i - 1).hash <=> w.hash or get(windows, i + 1).hash <=> w.hash), w -> w.at))""")).drop("windows")
     # A word counts once however many repeated windows cover it.
     return found.withColumn("n_repeat_words", F.expr("""aggregate(transform(repeated,
         (at, i) -> least(3, coalesce(get(repeated, i + 1) - at, 3))), 0L, (sum, n) -> sum + n)""")).drop("repeated")
