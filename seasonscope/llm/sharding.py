@@ -20,6 +20,36 @@ from seasonscope.session import checkpoint_dir
 ROWS_PER_BLOCK = 500_000
 
 
+def hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows taken without replacement are good; the counts may be of any size.
+
+    The probabilities follow from the most likely value by their ratios, as far
+    as 12 standard deviations and 40 rows away; all further values together are less
+    likely than a rounding error.
+    """
+    total, low, high = good + bad, max(0, draws - bad), min(good, draws)
+    if low == high:
+        return low
+    mode = (draws + 1) * (good + 1) // (total + 2)
+    reach = 40 + int(12 * (draws * (good / total) * (bad / total) * ((total - draws) / (total - 1))) ** 0.5)
+    values = np.arange(max(low, mode - reach), min(high, mode + reach) + 1)
+    at = values[:-1].astype(np.float64)
+    steps = np.log((good - at) / (at + 1)) + np.log((draws - at) / (bad - draws + at + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return int(values[min(np.searchsorted(below, random.random() * below[-1], side="right"), len(values) - 1)])
+
+
+def deal_counts(random: np.random.Generator, room: np.ndarray, draws: int) -> np.ndarray:
+    """How many of ``draws`` rows each shard takes when every free place is equally likely."""
+    taken, rest = np.zeros_like(room), int(room.sum())
+    for shard, own in enumerate(room.tolist()):
+        rest -= own
+        taken[shard] = hypergeometric(random, own, rest, draws)
+        draws -= int(taken[shard])
+    return taken
+
+
 def communication_matrix(rows: np.ndarray, shards: int, seed: int) -> np.ndarray:
     """Rows that each partition sends to each shard; shard sizes differ by one at most."""
     random = np.random.Generator(np.random.PCG64(seed))
@@ -28,7 +58,7 @@ def communication_matrix(rows: np.ndarray, shards: int, seed: int) -> np.ndarray
     room[:total % shards] += 1
     matrix = np.zeros((len(rows), shards), dtype=np.int64)
     for partition, count in enumerate(rows):
-        matrix[partition] = random.multivariate_hypergeometric(room, int(count), method="marginals")
+        matrix[partition] = deal_counts(random, room, int(count))
         room -= matrix[partition]
     return matrix
 
@@ -40,7 +70,7 @@ def _dealer(matrix: dict[int, list[int]], seed: int) -> Callable[[Iterator[pa.Re
         random = np.random.Generator(np.random.PCG64([seed, partition]))
         left = np.array(matrix.get(partition, [0]), dtype=np.int64)
         for batch in batches:
-            take = random.multivariate_hypergeometric(left, len(batch), method="marginals")
+            take = deal_counts(random, left, len(batch))
             left = left - take
             shard = random.permutation(np.repeat(np.arange(len(take)), take))
             yield pa.RecordBatch.from_arrays(
