@@ -4,7 +4,7 @@ Texts are equal when they are identical once A-Z are read as a-z. The index:
 
 * The directory maps hash prefixes to buckets. It starts as one bucket and
   splits each bucket with more than ``BUCKET_ROWS`` rows in two, doubling its
-  depth where needed, from counts of at most 2 ** ``MAX_DEPTH`` prefixes.
+  depth where needed. How deep it can get follows from the number of rows.
 * Equal texts of one batch are merged before the shuffle, so a text that a
   third of all documents share sends one row per batch.
 * Each bucket has one owner task. It reads its rows in key order, compares the
@@ -26,7 +26,6 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from seasonscope.session import checkpoint_dir
 
 BUCKET_ROWS = 20_000
-MAX_DEPTH = 16
 KEY_BITS = 64
 
 ROWS = "rows array<struct<doc_id: bigint, text_crc32: bigint>>"
@@ -35,7 +34,7 @@ _ROWS = pa.list_(pa.struct([("doc_id", pa.int64()), ("text_crc32", pa.int64())])
 _TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-def directory(counts: dict[int, int], capacity: int = BUCKET_ROWS, max_depth: int = MAX_DEPTH) -> list[int]:
+def directory(counts: dict[int, int], capacity: int, max_depth: int) -> list[int]:
     """The bucket of every hash prefix of ``max_depth`` bits, from row counts by prefix.
 
     A bucket is halved while it holds more than ``capacity`` rows; equal keys
@@ -63,16 +62,16 @@ def _bytes(texts: pa.Array) -> list[bytes]:
     return pc.fill_null(texts, "").cast(pa.binary()).to_pylist()
 
 
-def _prefixes(key_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _prefixes(key_bits: int, depth: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The hash prefix of each different text of a batch."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = {_key(hashlib.sha256(text.translate(_TO_LOWER)).digest(), key_bits) for text in _bytes(batch.column(0))}
-            yield pa.RecordBatch.from_arrays([pa.array([k >> (64 - MAX_DEPTH) for k in keys], pa.int32())], names=["prefix"])
+            yield pa.RecordBatch.from_arrays([pa.array([k >> (64 - depth) for k in keys], pa.int32())], names=["prefix"])
     return prefixes
 
 
-def _merged(buckets: list[int], key_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _merged(buckets: list[int], depth: int, key_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Merge the equal texts of each batch into one row that lists their documents."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +81,7 @@ def _merged(buckets: list[int], key_bits: int) -> Callable[[Iterator[pa.RecordBa
             digests = [hashlib.sha256(text).digest() for text in groups]
             keys = [_key(digest, key_bits) for digest in digests]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([buckets[k >> (64 - MAX_DEPTH)] for k in keys], pa.int32()),
+                [pa.array([buckets[k >> (64 - depth)] for k in keys], pa.int32()),
                  pa.array([k - (1 << 63) for k in keys], pa.int64()), pa.array(list(groups), pa.binary()),
                  pa.array([d.hex() for d in digests], pa.string()), pa.array(list(groups.values()), _ROWS)],
                 names=["bucket", "key", "text", "text_sha256", "rows"])
@@ -104,9 +103,11 @@ def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["key", "place", "text_sha256", "rows"])
 
 
-def _directory(docs: DataFrame, bucket_rows: int, key_bits: int) -> list[int]:
-    counts = docs.select("text").mapInArrow(_prefixes(key_bits), "prefix int").groupBy("prefix").count().collect()
-    return directory({row.prefix: row["count"] for row in counts}, bucket_rows)
+def _directory(docs: DataFrame, bucket_rows: int, key_bits: int) -> tuple[list[int], int]:
+    """The directory and its depth, with room for four buckets where one would do on average."""
+    depth = 2 + (docs.count() // bucket_rows).bit_length()
+    counts = docs.select("text").mapInArrow(_prefixes(key_bits, depth), "prefix int").groupBy("prefix").count().collect()
+    return directory({row.prefix: row["count"] for row in counts}, bucket_rows, depth), depth
 
 
 def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits: int = KEY_BITS) -> DataFrame:
@@ -120,11 +121,11 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, key_bits:
     any doc_id; its keep_id is then null. Only doc_id and text are read.
     """
     checkpoint_dir(docs.sparkSession)
-    buckets = _directory(docs, bucket_rows, key_bits)
+    buckets, depth = _directory(docs, bucket_rows, key_bits)
     index = (docs.select("doc_id", "text")
-             .mapInArrow(_merged(buckets, key_bits),
+             .mapInArrow(_merged(buckets, depth, key_bits),
                          f"bucket int, key bigint, text binary, text_sha256 string, {ROWS}")
-             .repartition(max(buckets) + 1, "bucket").sortWithinPartitions("key")
+             .repartitionById(max(buckets) + 1, "bucket").sortWithinPartitions("key")
              .select("key", "text", "text_sha256", "rows")
              .mapInArrow(_chained, f"key bigint, place int, text_sha256 string, {ROWS}").checkpoint())
     groups = index.groupBy("key", "place").agg(F.max(F.array_max("rows.doc_id")).alias("keep_id"),
@@ -155,14 +156,14 @@ def without_exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, ke
     count as empty. The index holds whole documents here, so its owner tasks
     return those that stay and nothing is joined.
     """
-    buckets = _directory(docs, bucket_rows, key_bits)
+    buckets, depth = _directory(docs, bucket_rows, key_bits)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, texts = _best(batch)
             keys = [_key(hashlib.sha256(text).digest(), key_bits) for text in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([buckets[k >> (64 - MAX_DEPTH)] for k in keys], pa.int32()), pa.array([k - (1 << 63) for k in keys], pa.int64()),
+                [pa.array([buckets[k >> (64 - depth)] for k in keys], pa.int32()), pa.array([k - (1 << 63) for k in keys], pa.int64()),
                  batch.column("doc").take(pa.array(rows, pa.int64()))], names=["bucket", "key", "doc"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,5 +182,5 @@ def without_exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, ke
     rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("doc"))
     whole = rows.schema["doc"]
     placed = StructType().add("bucket", IntegerType()).add("key", LongType()).add(whole)
-    return (rows.mapInArrow(place, placed).repartition(max(buckets) + 1, "bucket").sortWithinPartitions("key")
+    return (rows.mapInArrow(place, placed).repartitionById(max(buckets) + 1, "bucket").sortWithinPartitions("key")
             .select("key", "doc").mapInArrow(settle, StructType([whole])).select("doc.*"))
