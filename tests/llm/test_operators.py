@@ -1,5 +1,6 @@
 """Corpus operators against plain versions, on small texts made up for the tests."""
 
+import math
 import os
 import random
 import zlib
@@ -148,11 +149,45 @@ def test_counts_after_edits_equal_a_fresh_count(texts):
         edits = [(a, b, random.choice(["", " ", "new words", "\n"])) for a, b in zip(cuts[::2], cuts[1::2])]
         tree = token_counts.CountTree(text, own)
         tree.edit(edits)
-        for start, end, new in reversed(edits):
-            text = text[:start] + new + text[end:]
+        text = edited(text, edits)
         assert tree.text == text and tree.total == len(library.encode(text, add_special_tokens=False).ids)
 
 
+def edited(text, edits):
+    for start, end, new in sorted(edits, reverse=True):
+        text = text[:start] + new + text[end:]
+    return text
+
+
+def test_counts_stay_right_over_many_edits_beside_each_other(texts, monkeypatch):
+    monkeypatch.setattr(token_counts, "LEAF_FRAGMENTS", 2)
+    own, library = bpe.codec(BYTES), Tokenizer.from_file(BYTES)
+    random.seed(6)
+    for text in [t for t in texts.values() if t and len(t) < 2000]:
+        tree = token_counts.CountTree(text, own)
+        at = random.randint(0, len(text))
+        for step in range(12):
+            start = max(0, min(len(text), at + random.randint(-9, 9)))
+            edits = [(start, min(len(text), start + random.choice([0, 1, 12])), random.choice(["", "", " ", "new", " a b"]))]
+            if step % 4 == 3:
+                tree = token_counts.CountTree(tree.text, own, *tree.leaves())
+            tree.edit(edits)
+            text = edited(text, edits)
+            assert tree.text == text and tree.total == len(library.encode(text, add_special_tokens=False).ids)
+
+
+def test_stored_trees_are_edited_again(docs, texts):
+    library = Tokenizer.from_file(BYTES)
+    first = lambda text: [(0, min(3, len(text)), "One")]
+    second = lambda text: [(len(text) // 2, len(text) // 2, " two ")]
+    trees = token_counts.edit_trees(token_counts.token_trees(docs, BYTES), BYTES, first).checkpoint()
+    for row in token_counts.edit_trees(trees, BYTES, second).collect():
+        once = edited(texts[row.doc_id] or "", first(texts[row.doc_id] or ""))
+        text = edited(once, second(once))
+        assert row.text == text and row.leaf_ends[-1] == len(text) and sum(row.leaf_tokens) == row.n_tokens_after
+        assert row.n_tokens_after == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_packing_places_every_id_once(docs, texts):
     library, parts, sequences = Tokenizer.from_file(WORDS), defaultdict(list), defaultdict(list)
     for row in packing.pack(docs, WORDS, capacity=256).collect():
@@ -183,6 +218,21 @@ def test_shards_have_exact_sizes_and_every_slot(docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
+def test_places_are_drawn_as_by_a_uniform_shuffle():
+    random_numbers = np.random.default_rng(4)
+    for good, bad, draws in ((5, 7, 4), (1, 30, 9), (40, 2, 20)):
+        found = np.bincount([sharding.hypergeometric(random_numbers, good, bad, draws) for _ in range(20_000)], minlength=draws + 1)
+        chances = [math.comb(good, k) * math.comb(bad, draws - k) / math.comb(good + bad, draws) for k in range(draws + 1)]
+        assert np.abs(found / 20_000 - chances).max() < 0.02
+
+
+def test_a_matrix_for_billions_of_rows_keeps_all_sizes():
+    rows = np.array([2_000_000_000, 0, 1, 2_999_999_999, 3])
+    matrix = sharding.communication_matrix(rows, 8, seed=1)
+    assert matrix.min() >= 0 and (matrix.sum(axis=1) == rows).all() and np.ptp(matrix.sum(axis=0)) <= 1
+    assert np.abs(matrix[0] - 250_000_000).max() < 100_000
+
+
 def test_quality_model_learns_from_document_labels(spark):
     random.seed(9)
     prose = lambda: " ".join("".join(random.choices("aeiourst", k=random.randint(2, 8))) for _ in range(random.randint(20, 400)))
