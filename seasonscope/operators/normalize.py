@@ -48,6 +48,23 @@ def invalid_records(validated: DataFrame) -> DataFrame:
                     "reason"))
 
 
+def rejected_deliveries(staged: DataFrame) -> DataFrame:
+    """Rejected deliveries with their records as one JSON array, in page order.
+
+    ``staged`` is the output of ``parse_records``, where the requested
+    year and season are ``req_year`` and ``req_season``.
+    """
+    rows = staged.where(~F.col("accepted"))
+    return (rows.groupBy("batch_id", "media_type", F.col("req_year").alias("year"),
+                         F.col("req_season").alias("season"))
+            .agg(F.sort_array(F.collect_set(F.struct("page", "pos", F.col("record_json")
+                                                      .alias("r")))).alias("recs"),
+                 F.max("invalid_records").alias("invalid_records"))
+            .select(*DELIVERY, "invalid_records",
+                    F.concat(F.lit("["), F.array_join(F.transform("recs", lambda x: x["r"]), ","),
+                             F.lit("]")).alias("data")))
+
+
 def parse_accepted(validated: DataFrame) -> DataFrame:
     """One wide row per accepted record: keys, arrival, title columns and nested arrays."""
     return parse_records(validated.where("accepted"))

@@ -15,7 +15,6 @@ from seasonscope.config import BRIDGES, CHILDREN, TAG_KINDS
 from seasonscope.operators import load as L
 from seasonscope.operators import normalize as N
 from seasonscope.operators import pages as P
-from seasonscope.operators.runs import DELIVERY
 from seasonscope.plans.build import Build
 from seasonscope.session import workspace
 from seasonscope.sources import ledger as LG
@@ -54,23 +53,6 @@ def _with_ids(df: DataFrame, table: str, base: int, order: List[str]) -> DataFra
     return L.dense_ids(df, [F.col(c).asc_nulls_first() for c in order], base)
 
 
-def rejected_deliveries(staged: DataFrame) -> DataFrame:
-    """Rejected deliveries with their records as one JSON array, in page order.
-
-    ``staged`` is the output of ``normalize.parse_records``, where the requested
-    year and season are ``req_year`` and ``req_season``.
-    """
-    rows = staged.where(~F.col("accepted"))
-    return (rows.groupBy("batch_id", "media_type", F.col("req_year").alias("year"),
-                         F.col("req_season").alias("season"))
-            .agg(F.sort_array(F.collect_list(F.struct("page", "pos", F.col("record_json")
-                                                      .alias("r")))).alias("recs"),
-                 F.max("invalid_records").alias("invalid_records"))
-            .select(*DELIVERY, "invalid_records",
-                    F.concat(F.lit("["), F.array_join(F.transform("recs", lambda x: x["r"]), ","),
-                             F.lit("]")).alias("data")))
-
-
 def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFrame,
                    usable: DataFrame, tag_dims: DataFrame, children: str,
                    runs: Iterable[int], scratch: str, failures: Optional[DataFrame] = None) -> None:
@@ -105,7 +87,7 @@ def load_validated(spark: SparkSession, store: CatalogStore, validated: DataFram
         new = child.select(*L.CHILD_COLUMNS[table], *order)
         rows[table] = _with_ids(new, table, store.max_id(table), order).select(
             "id", *L.CHILD_COLUMNS[table])
-    ledger_rows = LG.quarantine_rows(rejected_deliveries(staged))
+    ledger_rows = LG.quarantine_rows(N.rejected_deliveries(staged))
     if failures is not None:
         ledger_rows = failures.unionByName(ledger_rows)
     growth = L.growth_rows(staged, usable, winners, pairs) if runs else None

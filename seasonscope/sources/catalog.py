@@ -10,6 +10,8 @@ repetition gives both once.
 
 import json
 import uuid
+from functools import reduce
+from operator import and_
 from typing import Dict, Iterable, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,11 +156,22 @@ class CatalogStore:
                     df = df.withColumn("batch_id", F.lit(load_id).cast("long"))
                 self._write(table, df, table_schema(table), load_id)
         if failures is not None:
-            self._write(LEDGER, failures, _with_load(schemas.FAILURE_LEDGER), load_id)
+            self._write(LEDGER, self._unlogged(failures), _with_load(schemas.FAILURE_LEDGER), load_id)
         if growth is not None:
             self._write(GROWTH, growth, _with_load(GROWTH_ROWS), load_id)
         self.commit(load_id, runs)
 
+    def log(self, failures: DataFrame) -> None:
+        """Commit failures alone, as a load without rows; those logged before are not repeated."""
+        self.write_load({}, self.next_load_id(), [], failures)
+
+    def _unlogged(self, failures: DataFrame) -> DataFrame:
+        """The failures that the ledger does not hold yet; when they were logged does not count."""
+        what = [name for name in schemas.FAILURE_LEDGER.fieldNames() if name != "logged_at"]
+        new, old = failures.alias("new"), self.ledger().select(what).alias("old")
+        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in what]
+        return new.join(old, reduce(and_, same), "left_anti")
+
     def _write(self, table: str, df: DataFrame, schema: T.StructType, load_id: int) -> None:
         df = df.withColumn("load_id", F.lit(load_id).cast("long"))
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

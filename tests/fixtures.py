@@ -121,12 +121,13 @@ SNAPSHOTS = [
 ]
 
 
-def write_small_source(spark: SparkSession, root: str) -> str:
+def write_small_source(spark: SparkSession, root: str, **more: list) -> str:
+    """Write the tables under ``root``; ``more`` adds rows to the tables it names."""
     tables = {
         "listing_pages": PAGES, "crawl_runs": RUNS, "tag_lists": TAGS,
         "stop_words": STOP_WORDS, "failure_ledger": LEDGER, "season_snapshots": SNAPSHOTS,
     }
     for name, rows in tables.items():
-        (spark.createDataFrame(rows, schemas.INPUT_TABLES[name]).coalesce(1)
+        (spark.createDataFrame(rows + more.get(name, []), schemas.INPUT_TABLES[name]).coalesce(1)
          .write.mode("overwrite").parquet(f"{root}/{name}.parquet"))
     return root
