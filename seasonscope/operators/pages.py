@@ -6,7 +6,7 @@ delivery is computed with windows partitioned by the delivery key, so the
 landed files are shuffled once and never gathered in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonscope.config import PAGE_URL
@@ -42,12 +42,15 @@ def with_delivery_status(files: DataFrame, wanted: DataFrame) -> DataFrame:
     return j.drop("_head", "_data_ok")
 
 
-def delivery_status(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per wanted delivery: n, page1_landed, usable; no files gives n=1, unusable."""
+def delivery_status(files: DataFrame, wanted: DataFrame, *more: Column) -> DataFrame:
+    """One row per wanted delivery: n, page1_landed, usable; no files gives n=1, unusable.
+
+    ``more`` are further aggregates over its files, null where there are none.
+    """
     status = (with_delivery_status(files, wanted)
               .groupBy(*DELIVERY)
               .agg(F.max("n").alias("n"), F.max("page1_landed").alias("page1_landed"),
-                   F.max("usable").alias("usable")))
+                   F.max("usable").alias("usable"), *more))
     return (wanted.join(status, DELIVERY, "left")
             .withColumn("n", F.coalesce("n", F.lit(1)))
             .withColumn("page1_landed", F.coalesce("page1_landed", F.lit(False)))
@@ -70,20 +73,26 @@ def page_manifest(files: DataFrame, wanted: DataFrame) -> DataFrame:
 def page_failures(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """Pages that never arrived usable (paginate) and malformed deliveries (path).
 
-    Only deliveries of finished runs are checked; a delivery whose page 1 did not
-    land reports that page, never a path failure as well.
+    Only deliveries of finished runs are checked. A delivery is malformed when a
+    file of page 1 has no pagination, also beside another that has one, or when a
+    page has no data. If page 1 did not land, that page is reported, never a path
+    failure as well. Both kinds come from one row per delivery.
     """
-    done = wanted.where(F.col("status") == "done")
-    missing = (page_manifest(files, done).where(~F.col("landed"))
-               .select("batch_id", F.lit("paginate").alias("type"), "media_type", "year",
-                       "season", "page", "url", F.lit("").alias("path")))
-    malformed = (delivery_status(files, done)
-                 .where(F.col("page1_landed") & ~F.col("usable"))
-                 .select("batch_id", F.lit("path").alias("type"), "media_type", "year", "season",
-                         F.lit(None).cast("int").alias("page"), F.lit("").alias("url"),
-                         F.format_string("/seasons/%d/%s", F.col("year"), F.col("season"))
-                         .alias("path")))
-    return missing.unionByName(malformed)
+    ok = ~F.col("failed")
+    status = delivery_status(
+        files, wanted.where(F.col("status") == "done"),
+        F.collect_set(F.when(ok, F.col("page"))).alias("landed"),
+        F.max(ok & (F.col("page") == 1) & ~F.coalesce("has_pagination", F.lit(False))).alias("headless"))
+    landed = F.coalesce("landed", F.array().cast("array<int>"))
+    missing = F.filter(F.sequence(F.lit(1), F.col("n")), lambda page: ~F.array_contains(landed, page))
+    malformed = F.col("page1_landed") & (~F.col("usable") | F.col("headless"))
+    listing = F.array(F.lit(None).cast("int"))  # a failure of the whole listing names no page
+    found = status.select(*DELIVERY, F.explode(F.when(malformed, F.concat(missing, listing)).otherwise(missing)).alias("page"))
+    url = F.format_string(PAGE_URL, F.col("year"), F.col("season"), F.col("page"), F.col("media_type"))
+    path = F.format_string("/seasons/%d/%s", F.col("year"), F.col("season"))
+    whole = F.col("page").isNull()
+    return found.select("batch_id", F.when(whole, "path").otherwise("paginate").alias("type"), "media_type", "year", "season", "page",
+                        F.when(whole, "").otherwise(url).alias("url"), F.when(whole, path).otherwise("").alias("path"))
 
 
 def assemble_records(files: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -83,4 +83,7 @@ FROM manifest WHERE status = 'done' AND NOT landed
 UNION ALL
 SELECT batch_id, 'path', media_type, year, season, CAST(NULL AS INTEGER), '',
        format('/seasons/{}/{}', year, season)
-FROM status WHERE status = 'done' AND page1_landed AND NOT usable;
+FROM status s WHERE status = 'done' AND page1_landed
+  AND (NOT usable OR EXISTS (
+    SELECT 1 FROM flags f WHERE f.batch_id = s.batch_id AND f.media_type = s.media_type AND f.year = s.year
+      AND f.season = s.season AND f.page = 1 AND NOT f.failed AND NOT f.has_pagination));

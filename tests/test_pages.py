@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from seasonscope.plans import ingest
 from seasonscope.sources.pages import parse_files
+from tests.fixtures import page_row, write_small_source
 
 
 def rows(df, *cols):
@@ -78,3 +79,19 @@ def test_a_body_with_text_after_its_object_has_failed(spark):
     pages = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "page_id int, http_status int, body string")
     found = {r.page_id: (r.failed, r.has_data, r.last_visible_page) for r in parse_files(pages, with_records=False).collect()}
     assert found == {0: (False, True, 3), 1: (False, True, None)} | {i: (True, False, None) for i in range(2, 9)}
+
+
+def test_odd_page_files(spark, tmp_path):
+    whole = '{"pagination": {"last_visible_page": 1}, "data": [{"title": "Made up", "mal_id": 70, "score": 8.0}, "text", null]}'
+    source = write_small_source(spark, str(tmp_path), listing_pages=[
+        page_row(30, 1, 2023, "fall", 1, '{"data": []}', fetched=2),
+        page_row(31, 1, 2020, "fall", 1, whole),
+        page_row(32, 1, 2020, "fall", 2, '{"data": []}] more text'),
+        page_row(33, 1, 2020, "fall", 3, '{"data": []}, {"data": []}'),
+        page_row(34, 1, 2020, "fall", 4, whole + " \n")])
+    files = {r.page_id: r for r in ingest.scan_season_pages(spark, source, years=[2020]).collect()}
+    assert {i: r.failed for i, r in files.items()} == {31: False, 32: True, 33: True, 34: False}
+    assert files[31].records == ['{"title":"Made up","mal_id":70,"score":8.0}', '"text"', "null"]
+    # A second file of page 1 lacks the pagination that the first one has.
+    malformed = ingest.page_failures(spark, source).where("type = 'path' and batch_id = 1").collect()
+    assert [(r.year, r.season, r.page, r.url, r.path) for r in malformed] == [(2023, "fall", None, "", "/seasons/2023/fall")]
