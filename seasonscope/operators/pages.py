@@ -95,6 +95,26 @@ def page_failures(files: DataFrame, wanted: DataFrame) -> DataFrame:
                         F.when(whole, "").otherwise(url).alias("url"), F.when(whole, path).otherwise("").alias("path"))
 
 
+def recrawl_plan(files: DataFrame, wanted: DataFrame, fresh_since: str) -> DataFrame:
+    """Pages of requested listings that no file has delivered since a time (UTC), with their last delivery.
+
+    ``files`` are those of all runs. A listing has as many pages as its newest
+    readable first page says, or one.
+    """
+    listing = ["media_type", "year", "season"]
+    ok, first = ~F.col("failed"), F.col("page") == 1
+    newest = F.max(F.when(ok & first & (F.col("last_visible_page") >= 1), F.struct("fetched_at", "page_id", "last_visible_page")))
+    sizes = files.groupBy(*listing).agg(newest["last_visible_page"].alias("n"))
+    delivered = (files.where(ok & F.col("has_data") & (~first | F.col("has_pagination")))
+                 .groupBy(*listing, "page").agg(F.max("fetched_at").alias("last_fetched_at")))
+    pages = (wanted.where("media_type is not null").select(*listing).distinct().join(sizes, listing, "left")
+             .select(*listing, F.explode(F.sequence(F.lit(1), F.coalesce("n", F.lit(1)))).alias("page")))
+    since = F.to_timestamp(F.lit(f"{fresh_since} 00:00:00+00:00"))
+    url = F.format_string(PAGE_URL, F.col("year"), F.col("season"), F.col("page"), F.col("media_type"))
+    return (pages.join(delivered, [*listing, "page"], "left").where(F.coalesce(F.col("last_fetched_at") < since, F.lit(True)))
+            .select(*listing, "page", url.alias("url"), "last_fetched_at"))
+
+
 def assemble_records(files: DataFrame, wanted: DataFrame) -> DataFrame:
     """Records of usable deliveries: one row per data element of each counted page.
 
