@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonscope.operators import pages as P
-from seasonscope.operators.runs import DELIVERY
 from seasonscope.plans.build import Build
 from seasonscope.plans.loading import load_runs, stage
-from seasonscope.sources import ledger as LG
+from seasonscope.session import checkpoint_dir
 from seasonscope.sources import schemas, tables
 from seasonscope.sources.catalog import CatalogStore, path_exists
 
@@ -114,15 +113,20 @@ def streaming_catalog_load(spark: SparkSession, landing_dir: str, source_dir: st
 
 def streaming_genre_counts(spark: SparkSession, landing_dir: str, source_dir: str,
                            work_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Genre ranking rewritten after every committed micro-batch load."""
+    """Genre ranking rewritten after every committed micro-batch load, and once at the end.
+
+    The last writing makes up for a stop between a commit and its ranking.
+    """
     from seasonscope.operators import reports as Q
     target = f"{work_dir.rstrip('/')}/genre_counts"
 
     def refresh(job: StreamingLoad) -> None:
         Q.top_genres(job.store.tables()).write.mode("overwrite").parquet(target)
 
-    StreamingLoad(spark, landing_dir, source_dir, work_dir, refresh).run(files_per_trigger)
-    return spark.read.parquet(target).orderBy(F.desc("count"), "name", "genre_id")
+    job = StreamingLoad(spark, landing_dir, source_dir, work_dir, refresh)
+    job.run(files_per_trigger)
+    refresh(job)
+    return spark.read.schema("genre_id bigint, name string, count bigint").parquet(target).orderBy(F.desc("count"), "name", "genre_id")
 
 
 class StreamingFailures:
@@ -130,9 +134,12 @@ class StreamingFailures:
 
     A micro-batch recomputes the failures only of the runs it touched and
     replaces those runs' partitions of the failure table, so a failure cured
-    by a late file disappears and work per batch follows the batch's runs.
+    by a late file disappears and work per batch follows the batch's runs. Runs
+    without any file are checked once, when the stream has drained.
     """
 
+    COLUMNS = "batch_id bigint, type string, media_type string, year int, season string, page int, url string, path string"
+
     def __init__(self, spark: SparkSession, landing_dir: str, source_dir: str, work_dir: str):
         self.spark = spark
         self.landing_dir = landing_dir
@@ -140,12 +147,21 @@ class StreamingFailures:
         self.work = work_dir.rstrip("/")
         self.staged_dir = f"{self.work}/staged_pages"
         self.failures_dir = f"{self.work}/page_failures"
+        checkpoint_dir(spark)
+
+    def stored(self) -> DataFrame:
+        """Rows of all runs checked so far, with one row without a type for each of them."""
+        columns = f"{self.COLUMNS}, run bigint"
+        if not path_exists(self.spark, self.failures_dir):
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(self.failures_dir)
 
-    def _recompute(self, batch_ids: Optional[DataFrame]) -> None:
+    def _recompute(self, batch_ids: DataFrame) -> None:
         pages = self.spark.read.schema(schemas.LISTING_PAGES).parquet(self.staged_dir) \
             if path_exists(self.spark, self.staged_dir) else \
             self.spark.createDataFrame([], schemas.LISTING_PAGES)
-        runs = self.runs if batch_ids is None else self.runs.join(batch_ids, "batch_id", "left_semi")
+        pages = pages.join(batch_ids, "batch_id", "left_semi")
+        runs = self.runs.join(batch_ids, "batch_id", "left_semi")
         build = Build(self.spark, "", pages=pages, runs=runs)
         failures = P.page_failures(build.file_flags, build.wanted)
         # One placeholder row per recomputed run, so that a run whose failures
@@ -158,7 +174,7 @@ class StreamingFailures:
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.failures_dir))
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.staged_dir}/epoch={epoch_id}")
+        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.staged_dir}/epoch={epoch_id}")
         self._recompute(batch.select("batch_id").distinct())
 
     def run(self, files_per_trigger: int = 1) -> DataFrame:
@@ -167,9 +183,10 @@ class StreamingFailures:
                  .option("checkpointLocation", f"{self.work}/stream_checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-        self._recompute(None)
-        return (self.spark.read.parquet(self.failures_dir).drop("run")
-                .where(F.col("type").isNotNull()))
+        checked = self.stored().select(F.col("run").alias("batch_id")).distinct()
+        unchecked = self.runs.select("batch_id").join(checked, "batch_id", "left_anti").checkpoint()
+        self._recompute(unchecked)
+        return self.stored().drop("run").where(F.col("type").isNotNull())
 
 
 def streaming_page_failures(spark: SparkSession, landing_dir: str, source_dir: str,

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from seasonscope.plans import catalog, ingest, loading
 from seasonscope.sources import tables
 from seasonscope.streaming import load as S
+from tests.test_loading import _source_with_runs
 
 
 def land(spark, source, path, files):
@@ -28,3 +29,21 @@ def test_streaming_genre_counts_equal_batch(spark, small_source, tmp_path):
     landing = land(spark, small_source, str(tmp_path / "landing"), 2)
     got = S.streaming_genre_counts(spark, landing, small_source, str(tmp_path / "work"))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in catalog.top_genres(spark, small_source).collect()]
+
+
+def test_a_restarted_check_continues_and_cures_failures(spark, small_source, tmp_path):
+    pages, landing, work = tables.listing_pages(spark, small_source), str(tmp_path / "landing"), str(tmp_path / "work")
+    check = lambda: {tuple(r) for r in S.streaming_page_failures(spark, landing, small_source, work).collect()}
+    missing = (2, "paginate", "tv", 2024, "summer", 1)
+    pages.where("page_id <> 6").write.parquet(landing)
+    assert missing in {row[:6] for row in check()}
+    pages.where("page_id = 6").write.mode("append").parquet(landing)
+    assert check() == set(map(tuple, ingest.page_failures(spark, small_source).collect()))
+
+
+def test_streams_without_runs_or_files_give_no_rows(spark, small_source, tmp_path):
+    source = _source_with_runs(spark, small_source, str(tmp_path / "source"), [])
+    landing = str(tmp_path / "landing")
+    tables.listing_pages(spark, small_source).limit(0).write.parquet(landing)
+    for number, job in enumerate((S.streaming_page_failures, S.streaming_genre_counts, S.streaming_catalog_load)):
+        assert job(spark, landing, source, str(tmp_path / str(number))).isEmpty()
