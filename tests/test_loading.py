@@ -82,6 +82,16 @@ def test_incremental_equals_one_shot(spark, small_source, tmp_path):
         assert (r.min_id, r.max_id) == (1, r.rows)
 
 
+def test_a_backlog_takes_few_loads(spark, small_source, tmp_path):
+    assert [len(load) for load in loading._growing_loads(list(range(1000)), 8)] == [8, 8, 16, 32, 64, 128, 256, 488]
+    store = loading.incremental_load(spark, small_source, str(tmp_path / "cat"), runs_per_load=1)
+    loads = store.committed()
+    assert len(loads) < sum(map(len, loads.values()))
+    for table in loading.NUMBERED:
+        ends = store.read(table).groupBy("load_id").agg(F.min("id").alias("low"), F.max("id").alias("high")).orderBy("load_id").collect()
+        assert all(earlier.high < later.low for earlier, later in zip(ends, ends[1:]))
+
+
 def test_compaction_switches_versions(spark, small_source, tmp_path):
     root = str(tmp_path / "pages")
     out = maintenance.compact_landed_pages(spark, small_source, root)
