@@ -187,6 +187,14 @@ def test_row_ids_are_dense_with_columns_beside_the_sort_key(spark):
     assert tuple(found) == (200_000, 200_000, 11, 200_010)
 
 
+def test_row_ids_of_groups_start_from_their_own_base(spark):
+    from seasonscope.operators.load import dense_ids
+    rows = spark.range(0, 10_000, 1, 5).select((F.col("id") % 3).alias("part"), (-F.col("id")).alias("key"))
+    found = dense_ids(rows, ["key"], F.col("part") * 100_000, within=["part"])
+    ends = found.groupBy("part").agg(F.count_distinct("id"), F.min("id"), F.max("id"), F.max_by("key", "id")).orderBy("part").collect()
+    assert [tuple(row) for row in ends] == [(0, 3334, 1, 3334, 0), (1, 3333, 100_001, 103_333, -1), (2, 3333, 200_001, 203_333, -2)]
+
+
 def test_an_empty_marker_commits_nothing(spark, tmp_path):
     store = CatalogStore(spark, str(tmp_path / "cat"))
     store.commit(1, [5])
