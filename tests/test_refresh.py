@@ -75,3 +75,10 @@ def test_weekly_slots_in_utc(spark):
     at = lambda *when: int(dt.datetime(*when, tzinfo=dt.timezone.utc).timestamp())
     assert sorted(map(tuple, found)) == [(1, at(2024, 1, 7, 16), "Sundays", "16:00"), (2, at(2024, 1, 6, 4, 30), "Saturdays", "04:30"),
                                          (3, at(1969, 12, 28, 10), "Sundays", "10:00")]
+
+
+def test_jobs_over_several_tables_parse_pages_once(spark, small_source):
+    cat = refresh._tables_of_stored_records(spark, small_source)
+    for table in ("anime", "anime_genres", "anime_studios", "anime_producers"):
+        files = cat[table].inputFiles()
+        assert files and not any("listing_pages" in file for file in files)
