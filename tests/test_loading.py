@@ -201,3 +201,25 @@ def test_an_empty_marker_commits_nothing(spark, tmp_path):
     store.commit(1, [5, 6])  # replaced in one step
     (tmp_path / "cat" / "_committed" / "load_id=2").write_text("")
     assert store.committed() == {1: [5, 6]} and store.next_load_id() == 3
+
+
+def test_a_backlog_is_parsed_and_judged_once(spark, small_source, tmp_path, monkeypatch):
+    from seasonscope.operators import normalize
+    calls, parse = [], normalize.parse_records
+    monkeypatch.setattr(normalize, "parse_records", lambda validated: calls.append(1) or parse(validated))
+    store = loading.incremental_load(spark, small_source, str(tmp_path / "cat"), runs_per_load=1)
+    assert len(store.committed()) > 1 and len(calls) == 1
+
+
+def test_a_backlog_that_cannot_be_staged_is_loaded_all_the_same(spark, small_source, tmp_path, monkeypatch):
+    whole = loading.crawl_load(spark, small_source, str(tmp_path / "whole"))
+    stage = loading.stage
+
+    def fails_on_backlog_records(df, path, partition_by=None):
+        if "/backlog-" in path and path.endswith("/records"):
+            raise ValueError("made up for the test")
+        return stage(df, path, partition_by)
+
+    monkeypatch.setattr(loading, "stage", fails_on_backlog_records)
+    store = loading.incremental_load(spark, small_source, str(tmp_path / "cat"), runs_per_load=2)
+    assert _contents(store) == _contents(whole)
