@@ -27,6 +27,18 @@ def landed_page_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
             .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
 
 
+def parsed_files(pages: DataFrame, with_records: bool = True) -> DataFrame:
+    """What later steps need of landed pages: their flags and, for loads, the kept keys of their records."""
+    build = Build(pages.sparkSession, "", pages=pages)
+    return build.files_kept if with_records else build.file_flags
+
+
+def read_staged(spark: SparkSession, path: str, with_records: bool = True) -> DataFrame:
+    """The parsed files of all micro-batches so far, none before the first."""
+    schema = parsed_files(spark.createDataFrame([], schemas.LISTING_PAGES), with_records).schema
+    return spark.read.schema(schema).parquet(f"{path}/epoch=*") if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 class StreamingLoad:
     """Streaming catalogue load: landed files in, the fourteen tables out."""
 
@@ -145,7 +157,7 @@ class StreamingFailures:
         self.landing_dir = landing_dir
         self.runs = tables.crawl_runs(spark, source_dir)
         self.work = work_dir.rstrip("/")
-        self.staged_dir = f"{self.work}/staged_pages"
+        self.staged_dir = f"{self.work}/staged_files"
         self.failures_dir = f"{self.work}/page_failures"
         checkpoint_dir(spark)
 
@@ -157,12 +169,9 @@ class StreamingFailures:
         return self.spark.read.schema(columns).parquet(self.failures_dir)
 
     def _recompute(self, batch_ids: DataFrame) -> None:
-        pages = self.spark.read.schema(schemas.LISTING_PAGES).parquet(self.staged_dir) \
-            if path_exists(self.spark, self.staged_dir) else \
-            self.spark.createDataFrame([], schemas.LISTING_PAGES)
-        pages = pages.join(batch_ids, "batch_id", "left_semi")
+        files = read_staged(self.spark, self.staged_dir, with_records=False).join(batch_ids, "batch_id", "left_semi")
         runs = self.runs.join(batch_ids, "batch_id", "left_semi")
-        build = Build(self.spark, "", pages=pages, runs=runs)
+        build = Build(self.spark, "", files=files, runs=runs)
         failures = P.page_failures(build.file_flags, build.wanted)
         # One placeholder row per recomputed run, so that a run whose failures
         # were all cured still has its partition replaced.
@@ -174,8 +183,8 @@ class StreamingFailures:
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.failures_dir))
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.staged_dir}/epoch={epoch_id}")
-        self._recompute(batch.select("batch_id").distinct())
+        files = stage(parsed_files(batch, with_records=False), f"{self.staged_dir}/epoch={epoch_id}")
+        self._recompute(files.select("batch_id").distinct())
 
     def run(self, files_per_trigger: int = 1) -> DataFrame:
         query = (landed_page_stream(self.spark, self.landing_dir, files_per_trigger)

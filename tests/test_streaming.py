@@ -47,3 +47,12 @@ def test_streams_without_runs_or_files_give_no_rows(spark, small_source, tmp_pat
     tables.listing_pages(spark, small_source).limit(0).write.parquet(landing)
     for number, job in enumerate((S.streaming_page_failures, S.streaming_genre_counts, S.streaming_catalog_load)):
         assert job(spark, landing, source, str(tmp_path / str(number))).isEmpty()
+
+
+def test_streams_stage_parsed_files_without_page_bodies(spark, small_source, tmp_path):
+    landing = land(spark, small_source, str(tmp_path / "landing"), 3)
+    for job in (S.streaming_page_failures,):
+        work = tmp_path / job.__name__
+        job(spark, landing, small_source, str(work)).collect()
+        staged = spark.read.parquet(str(work / "staged_files"))
+        assert "body" not in staged.columns and staged.count() == tables.listing_pages(spark, small_source).count()
