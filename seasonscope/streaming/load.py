@@ -1,14 +1,16 @@
 """Streaming loads over a directory of landed page files.
 
 Files are read with ``readStream`` and a declared schema. Each micro-batch is
-staged under its epoch id (a replayed epoch overwrites itself, so a restart
-from the checkpoint neither loses nor repeats files). After staging, the
+parsed once and staged under its epoch id (a replayed epoch overwrites itself,
+so a restart from the checkpoint neither loses nor repeats files). No later step
+reads or moves a page body again. After staging, the
 job loads every run that is complete and whose earlier runs are all loaded:
 loading strictly in run order keeps first-wins exact whatever order the files
 land in. When the stream has drained, the remaining runs load as they are.
 The stored catalogue tables are the state; no unbounded streaming state is kept.
 """
 
+from itertools import takewhile
 from typing import Callable, List, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from seasonscope.operators import pages as P
 from seasonscope.plans.build import Build
-from seasonscope.plans.loading import load_runs, stage
+from seasonscope.plans.loading import load_runs, ordered_runs, stage, stage_deliveries
 from seasonscope.session import checkpoint_dir
 from seasonscope.sources import schemas, tables
 from seasonscope.sources.catalog import CatalogStore, path_exists
@@ -54,55 +56,40 @@ class StreamingLoad:
 
     @property
     def staged_dir(self) -> str:
-        return f"{self.work}/staged_pages"
+        return f"{self.work}/staged_files"
 
-    def staged_pages(self) -> DataFrame:
-        if not path_exists(self.spark, self.staged_dir):
-            return self.spark.createDataFrame([], schemas.LISTING_PAGES)
-        return self.spark.read.schema(schemas.LISTING_PAGES).parquet(self.staged_dir)
+    def _part(self, runs: DataFrame) -> Build:
+        """The given runs with what has landed of them."""
+        files = read_staged(self.spark, self.staged_dir).join(runs.select("batch_id"), "batch_id", "left_semi")
+        return Build(self.spark, self.source_dir, runs=runs, files=files)
 
     def _ready_runs(self, final: bool) -> List[int]:
         """Runs to load now: the longest run-ordered prefix of complete runs not yet loaded."""
-        order = [r.batch_id for r in self.runs.select("batch_id", "started_at")
-                 .orderBy(F.col("started_at").asc_nulls_last(), "batch_id").collect()]
-        done = {run for runs in self.store.committed().values() for run in runs}
-        pending = [r for r in order if r not in done]
+        open_runs = self.store.pending(self.runs)
+        pending = ordered_runs(open_runs)
         if final or not pending:
             return pending
         # Only runs not loaded yet are checked, so the check shrinks as runs commit.
-        open_runs = self.runs.where(F.col("batch_id").isin(pending))
-        pages = self.staged_pages().where(F.col("batch_id").isin(pending))
-        build = Build(self.spark, self.source_dir, pages=pages, runs=open_runs)
-        manifest = P.page_manifest(build.file_flags, build.wanted)
-        status = P.delivery_status(build.file_flags, build.wanted)
-        incomplete = (manifest.where(~F.col("landed")).select("batch_id")
-                      .unionByName(status.where(~F.col("usable")).select("batch_id"))
+        build = self._part(open_runs)
+        incomplete = (P.incomplete_runs(build.file_flags, build.wanted)
                       .unionByName(open_runs.where(F.col("ended_at").isNull()).select("batch_id")))
-        blocked = {r.batch_id for r in incomplete.distinct().collect()}
-        ready = []
-        for r in pending:
-            if r in blocked:
-                break
-            ready.append(r)
-        return ready
+        blocked = {r.batch_id for r in incomplete.collect()}
+        return list(takewhile(lambda run: run not in blocked, pending))
 
     def load_ready(self, final: bool = False) -> None:
         ready = self._ready_runs(final)
         if not ready:
             return
-        files = stage(Build(self.spark, self.source_dir, pages=self.staged_pages()).files_kept
-                      .where(F.col("batch_id").isin(ready)),
-                      f"{self.work}/_staging/files-{ready[0]}")
-        part = Build(self.spark, self.source_dir, runs=self.runs.where(F.col("batch_id").isin(ready)),
-                     files=files)
-        load_runs(part, self.store, ready, f"{self.work}/_staging/load-{ready[0]}")
+        folder = f"{self.work}/_staging/load-{ready[0]}"
+        ids = self.spark.createDataFrame([(run,) for run in ready], "batch_id bigint")
+        part = self._part(stage(self.runs.join(ids, "batch_id", "left_semi"), f"{folder}/runs"))
+        stage_deliveries(part, folder)
+        load_runs(part, self.store, ready, folder)
         if self.on_commit:
             self.on_commit(self)
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        # Partitioned by run, so checks of runs not yet loaded prune the rest.
-        (batch.write.mode("overwrite").partitionBy("batch_id")
-         .parquet(f"{self.staged_dir}/epoch={epoch_id}"))
+        parsed_files(batch).write.mode("overwrite").parquet(f"{self.staged_dir}/epoch={epoch_id}")
         self.load_ready(final=False)
 
     def run(self, files_per_trigger: int = 1) -> CatalogStore:

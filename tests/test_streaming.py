@@ -51,7 +51,7 @@ def test_streams_without_runs_or_files_give_no_rows(spark, small_source, tmp_pat
 
 def test_streams_stage_parsed_files_without_page_bodies(spark, small_source, tmp_path):
     landing = land(spark, small_source, str(tmp_path / "landing"), 3)
-    for job in (S.streaming_page_failures,):
+    for job in (S.streaming_page_failures, S.streaming_catalog_load):
         work = tmp_path / job.__name__
         job(spark, landing, small_source, str(work)).collect()
         staged = spark.read.parquet(str(work / "staged_files"))
