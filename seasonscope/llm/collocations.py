@@ -28,12 +28,13 @@ MIN_COUNT = 10
 PHRASES_LISTED = 2000
 # A phrase is part of a longer one that has at least this percentage of its count.
 PART_FROM = 50
-# What a task counts at once, and how much its trie and vocabulary may hold.
-WORDS_AT_ONCE = 200_000
+# What a task counts at once, and how much its trie and vocabulary may hold. An executor runs
+# a task on every core, so these bound its memory; whatever leaves a task early is summed later.
+WORDS_AT_ONCE = 100_000
 TEXT_AT_ONCE = 1 << 20
-PHRASES_HELD = 500_000
+PHRASES_HELD = 250_000
 PREFIX_WORDS = 2
-WORDS_HELD = 1 << (WORD_BITS - 1)
+WORDS_HELD = 1 << 17
 
 _END = b"."
 # A-Z become a-z; all marks that end a piece become the same one.

@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from seasonscope.llm import collocations as mining
@@ -47,6 +50,22 @@ def test_equals_a_plain_count(spark, monkeypatch, held, words_at_once):
         assert sorted(map(tuple, found.collect())) == plain_collocations([row[:2] for row in rows], max_words, least, listed)
 
 
+def test_memory_of_a_task_does_not_follow_its_words():
+    """A text of ever new words, made up for the test, counted with what a task may hold."""
+    def batches():
+        for low in range(0, 800_000, 50_000):
+            text = " ".join(f"word{i}" for i in range(low, low + 50_000))
+            yield pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text.encode()])], names=["lang", "text"])
+
+    count = mining._count(1, None, mining.PHRASES_HELD)
+    assert sum(batch.num_rows for batch in count(iter([next(batches())]))) == 50_000
+    tracemalloc.start()
+    found = sum(pc.sum(batch.column(3)).as_py() for batch in count(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 800_000 and peak < 90 << 20
+
+
 def test_empty_table(spark):
     assert mining.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
