@@ -3,7 +3,10 @@ import json
 
 from pyspark.sql import functions as F
 
+from seasonscope.operators import load as L
+from seasonscope.operators import normalize as N
 from seasonscope.plans import catalog, ingest, normalized
+from seasonscope.plans.build import Build
 
 
 def test_flatten_types_and_json(spark, small_source):
@@ -60,3 +63,10 @@ def test_tag_dimensions_first_fetch_wins(spark, small_source):
 def test_season_dimension_includes_rejected_deliveries(spark, small_source):
     ids = sorted(r.id for r in catalog.season_dimension(spark, small_source).collect())
     assert ids == [20234, 20241, 20242, 20243, 20244]
+
+
+def test_titles_are_parsed_for_winning_versions_only(spark, small_source):
+    build = Build(spark, small_source)
+    assert "title" not in build.records.columns
+    winners = N.with_titles(L.winning_versions(build.records.where("accepted")))
+    assert sorted(winners.select(*L.TITLE_KEEP).collect()) == sorted(L.title_rows(build.winners).collect())
