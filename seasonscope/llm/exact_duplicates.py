@@ -27,6 +27,8 @@ from seasonscope.session import checkpoint_dir
 
 BUCKET_ROWS = 20_000
 KEY_BITS = 64
+# Rows of a batch whose texts a task holds as Python objects at once.
+ROWS_AT_ONCE = 1000
 
 ROWS = "rows array<struct<doc_id: bigint, text_crc32: bigint>>"
 _ROWS = pa.list_(pa.struct([("doc_id", pa.int64()), ("text_crc32", pa.int64())]))
@@ -58,6 +60,13 @@ def _key(digest: bytes, key_bits: int) -> int:
     return int.from_bytes(digest[:8], "big") >> (64 - key_bits) << (64 - key_bits)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``ROWS_AT_ONCE`` at most."""
+    for batch in batches:
+        for low in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(low, ROWS_AT_ONCE)
+
+
 def _bytes(texts: pa.Array) -> list[bytes]:
     return pc.fill_null(texts, "").cast(pa.binary()).to_pylist()
 
@@ -65,7 +74,7 @@ def _bytes(texts: pa.Array) -> list[bytes]:
 def _prefixes(key_bits: int, depth: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The hash prefix of each different text of a batch."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             keys = {_key(hashlib.sha256(text.translate(_TO_LOWER)).digest(), key_bits) for text in _bytes(batch.column(0))}
             yield pa.RecordBatch.from_arrays([pa.array([k >> (64 - depth) for k in keys], pa.int32())], names=["prefix"])
     return prefixes
@@ -74,7 +83,7 @@ def _prefixes(key_bits: int, depth: int) -> Callable[[Iterator[pa.RecordBatch]],
 def _merged(buckets: list[int], depth: int, key_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Merge the equal texts of each batch into one row that lists their documents."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             groups: dict[bytes, list[dict]] = {}
             for doc_id, text in zip(batch.column(0).to_pylist(), _bytes(batch.column(1))):
                 groups.setdefault(text.translate(_TO_LOWER), []).append({"doc_id": doc_id, "text_crc32": zlib.crc32(text)})
@@ -91,7 +100,7 @@ def _merged(buckets: list[int], depth: int, key_bits: int) -> Callable[[Iterator
 def _chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the different texts of each key; rows come sorted by key."""
     key, chain = None, []
-    for batch in batches:
+    for batch in _parts(batches):
         places = []
         for own, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             if own != key:
@@ -159,7 +168,7 @@ def without_exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, ke
     buckets, depth = _directory(docs, bucket_rows, key_bits)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             rows, texts = _best(batch)
             keys = [_key(hashlib.sha256(text).digest(), key_bits) for text in texts]
             yield pa.RecordBatch.from_arrays(
@@ -168,7 +177,7 @@ def without_exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS, ke
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_key = None  # rows of the last key wait, as the next batch may go on with it
-        for batch in batches:
+        for batch in _parts(batches):
             if open_key is not None:
                 batch = pa.concat_batches([open_key, batch])
             if len(batch):
